@@ -30,6 +30,7 @@ from autotrail.functions.text import (
 from autotrail.functions.time import epoch_to_iso
 from autotrail.operators.html import PARSED_DDL, batches_parser
 from autotrail.operators.ordering import global_position
+from autotrail.session import ship_package
 
 FULFILLED_ACTION = "listings/fetchListingDataForQuery/fulfilled"
 
@@ -96,6 +97,7 @@ def parse_pages(pages: DataFrame, keep_html: bool = False,
     than the cluster has task slots (a single large file, for instance).
     """
     spark = pages.sparkSession
+    ship_package(spark)
     slots = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < slots:
         pages = pages.repartition(slots)
@@ -125,7 +127,7 @@ def with_hits(parsed: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
 
 def _last_hit(hits: Column, uid: Column) -> Column:
     """The last hit whose uuid equals ``uid``; NULL when none or ``uid`` is NULL."""
-    return F.element_at(F.filter(hits, lambda h: h["hit"]["uuid"] == uid), -1)
+    return F.try_element_at(F.filter(hits, lambda h: h["hit"]["uuid"] == uid), F.lit(-1))
 
 
 def _unique_hits(hits: Column) -> Column:

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autotrail.operators import features, maintenance, merge, reports
+from autotrail.operators import extract, features, maintenance, merge, reports
 from autotrail.operators.frontier import page_frontier as _page_frontier
 from autotrail.plans import load as loader
 from autotrail.plans.store import TableStore
@@ -289,3 +289,72 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "archive")
     return page_io.archive_pages(_t(spark, data_dir, "result_pages"), path)
 
+
+
+# -- extraction from fetched pages ---------------------------------------------
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "result_pages")
+
+
+def _classified(spark: SparkSession, data_dir: str, keep_html: bool = False) -> DataFrame:
+    return extract.classified_pages(_pages(spark, data_dir), keep_html)
+
+
+def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.page_state(extract.parse_pages(_pages(spark, data_dir)))
+
+
+def select_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.select_hits(_classified(spark, data_dir))
+
+
+def dedupe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.dedupe_hits(_classified(spark, data_dir))
+
+
+def pivot_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.pivot_details(extract.deduped_hits(_classified(spark, data_dir)))
+
+
+def hit_times_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.hit_times(extract.deduped_hits(_classified(spark, data_dir)))
+
+
+def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.cards(extract.parse_pages(_pages(spark, data_dir)))
+
+
+def card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.card_numbers(extract.cards(extract.parse_pages(_pages(spark, data_dir))))
+
+
+def absolute_detail_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.absolute_detail_url(
+        extract.cards(extract.parse_pages(_pages(spark, data_dir))))
+
+
+def join_cards_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.join_cards_hits(_classified(spark, data_dir))
+
+
+def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _classified(spark, data_dir).select("page_id", "status")
+
+
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.union_feeds(_classified(spark, data_dir))
+
+
+def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extraction_summary(_classified(spark, data_dir))
+
+
+def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector's output: one 35-field record per card of every ok page."""
+    return extract.records(_classified(spark, data_dir))
+
+
+def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    failed = extract.failed_pages(_classified(spark, data_dir, keep_html=True))
+    return page_io.quarantine_pages(failed, work_folder(spark, "dead-letter"))

@@ -109,7 +109,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
     history = store.read("listing_history", v)
     ledger = store.read("load_ledger", v)
     plan = plan_files(files, ledger, before, max_files)
-    if not plan.load and plan.stopped_at is not None:
+    if not plan.load:
         return LoadOutcome(v, [], plan.stopped_at)
 
     recs, folded = fold_files(listings, records, plan.load, settings)
@@ -142,7 +142,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
         tables["snapshot"] = [store.write(snapshot_documents(fresh, refresh_time()),
                                           "snapshot", number)]
 
-    version = store.commit(tables, {"loaded": ",".join(plan.load),
+    version = store.commit(tables, {**v.notes, "loaded": ",".join(plan.load),
                                     "stopped_at": plan.stopped_at or ""})
     return LoadOutcome(version, plan.load, plan.stopped_at)
 

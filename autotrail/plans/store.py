@@ -21,13 +21,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from autotrail.schema import HISTORY, LEDGER, LISTINGS, LOAD_SUMMARY
+from autotrail.schema import (
+    BATCH_RECORDS,
+    HISTORY,
+    INBOX_FILES,
+    LEDGER,
+    LISTINGS,
+    LOAD_SUMMARY,
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "listings": LISTINGS,
     "listing_history": HISTORY,
     "load_ledger": LEDGER,
     "load_summary": LOAD_SUMMARY,
+    "inbox_files": INBOX_FILES,
+    "inbox_records": BATCH_RECORDS,
 }
 
 _LOG_SCHEMA = "version long, manifest string"

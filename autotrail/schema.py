@@ -94,6 +94,13 @@ BATCH_RECORDS = T.StructType(
     + list(RECORD_FIELDS.fields)
 )
 
+# Batch files a stream has seen, decoded: readability and record count.
+INBOX_FILES = T.StructType([
+    T.StructField("batch_file", T.StringType()),
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("record_count", T.LongType()),
+])
+
 LOAD_SUMMARY = T.StructType([
     T.StructField("batch_file", T.StringType()),
     T.StructField("total", T.LongType()),
