@@ -1,11 +1,13 @@
 """Extraction of listing records from fetched search-result pages.
 
 A page holds listing cards and an embedded JSON page state whose fulfilled
-listings action carries the page's hits. After the single HTML pass
-(:mod:`autotrail.operators.html`), everything here is built-in Spark: the
-JSON is read with ``from_json``; hits are de-duplicated and matched to cards
-inside the page's own row with higher-order array functions, so extraction
-needs no shuffle at all: a page is always processed whole by one task.
+listings action carries the page's hits. One pass per page
+(:mod:`autotrail.operators.html`) turns the HTML into raw card fields and the
+state into typed hits. Everything after it is built-in Spark: hits are
+de-duplicated and matched to cards inside the page's own row with
+higher-order array functions, and texts, numbers, ids and URLs are Column
+expressions. Extraction therefore needs no shuffle: a page is processed
+whole by one task.
 """
 
 from __future__ import annotations
@@ -59,6 +61,7 @@ DETAIL_LABELS: dict[str, str] = {
 # List-valued detail labels.
 LIST_LABELS: dict[str, str] = {"extras": "Extras", "technicalFeatures": "Technical Features"}
 
+# Suffix the regional spec loses (first occurrence only).
 SPEC_SUFFIX = " Specs"
 
 
@@ -75,23 +78,10 @@ class SiteProfile:
 
 DEFAULT_SITE = SiteProfile()
 
-_ACTIONS = ("props struct<pageProps: struct<reduxWrapperActionsGIPP: "
-            "array<struct<type: string, payload: string>>>>")
-_HIT = T.StructType([
-    T.StructField("uuid", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("is_premium", T.BooleanType()),
-    T.StructField("is_verified_user", T.BooleanType()),
-    T.StructField("created_at", T.DoubleType()),
-    T.StructField("added", T.DoubleType()),
-    T.StructField("neighbourhood", T.StructType([T.StructField("en", T.StringType())])),
-    T.StructField("details", T.MapType(T.StringType(), T.StringType())),
-])
-
 
 def parse_pages(pages: DataFrame, keep_html: bool = False,
                 site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Run the HTML pass: add has_html, state, valid and the raw cards per page.
+    """Run the page pass: add has_html, state, valid, the state's hits and raw cards.
 
     Pages are spread over all cores first when the input has fewer partitions
     than the cluster has task slots (a single large file, for instance).
@@ -103,79 +93,65 @@ def parse_pages(pages: DataFrame, keep_html: bool = False,
         pages = pages.repartition(slots)
     fields = [f for f in pages.schema.fields if keep_html or f.name != "html"]
     schema = T.StructType(fields + list(T.StructType.fromDDL(PARSED_DDL).fields))
-    return pages.mapInArrow(batches_parser("html", keep_html, site.location_class), schema)
-
-
-def with_hits(parsed: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Add the page's actions, its first fulfilled listings action and its hits.
-
-    ``_actions`` is NULL when the action list is missing or not a list;
-    ``_hits_raw`` holds each hit's JSON text and is NULL when the action has no
-    hits list; ``_hits`` pairs every parsed hit with its position.
-    """
-    state = F.when(F.col("valid"), F.col("state"))
-    actions = F.from_json(state, _ACTIONS)["props"]["pageProps"]["reduxWrapperActionsGIPP"]
-    out = parsed.withColumn("_actions", actions)
-    action = F.get(F.filter("_actions", lambda a: a["type"] == F.lit(site.action_type)), 0)
-    out = out.withColumn("_action", action)
-    hits_raw = F.from_json(F.col("_action")["payload"], "hits array<string>")["hits"]
-    out = out.withColumn("_hits_raw", hits_raw)
-    hits = F.transform("_hits_raw", lambda h, i: F.struct(
-        i.alias("hit_pos"), F.from_json(h, _HIT).alias("hit")))
-    return out.withColumn("_hits", hits)
+    labels = list(site.labels.values()) + list(site.list_labels.values())
+    return pages.mapInArrow(
+        batches_parser("html", keep_html, site.location_class, site.action_type, labels), schema)
 
 
 def _last_hit(hits: Column, uid: Column) -> Column:
     """The last hit whose uuid equals ``uid``; NULL when none or ``uid`` is NULL."""
-    return F.try_element_at(F.filter(hits, lambda h: h["hit"]["uuid"] == uid), F.lit(-1))
+    return F.try_element_at(F.filter(hits, lambda h: h["uuid"] == uid), F.lit(-1))
 
 
 def _unique_hits(hits: Column) -> Column:
     """Hits with a uuid, keeping only the last hit of each uuid on the page."""
-    return F.filter(hits, lambda h: h["hit"]["uuid"].isNotNull() & ~F.exists(
-        hits, lambda g: (g["hit"]["uuid"] == h["hit"]["uuid"]) & (g["hit_pos"] > h["hit_pos"])))
+    return F.filter(hits, lambda h: h["uuid"].isNotNull() & ~F.exists(
+        hits, lambda g: (g["uuid"] == h["uuid"]) & (g["hit_pos"] > h["hit_pos"])))
 
 
-def _detail(details: Column, label: str) -> Column:
-    """Raw JSON text of a label's ``en`` member."""
-    return F.from_json(details[label], "en string")["en"]
+def _detail_values(details: Column, label: str) -> Column:
+    return F.coalesce(details[label]["values"], F.array().cast("array<string>"))
 
 
-def _detail_value(details: Column, label: str) -> Column:
-    return F.from_json(_detail(details, label), "value string")["value"]
+def _label_column(details: Column, name: str, label: str) -> Column:
+    value = details[label]["value"]
+    if name == "spec":
+        value = remove_first(value, SPEC_SUFFIX)
+    return F.nullif(value, F.lit("")).alias(name)
 
 
-def _label_broken(details: Column, labels: list[str]) -> Column:
-    """A mapped label present with a non-null value that lacks ``en``."""
-    checks = [details[label].isNotNull() & _detail(details, label).isNull() for label in labels]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
+def _label_broken(details: Column) -> Column:
+    """A mapped label with a non-null value that lacks ``en``."""
+    return F.coalesce(F.exists(F.map_values(details),
+                               lambda d: d["present"] & ~d["has_en"]), F.lit(False))
 
 
-def classify(parsed_hits: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+def classify(parsed: DataFrame) -> DataFrame:
     """Add ``status``: the first of fetch_failed, no_cards, no_state, bad_json,
-    bad_shape, ok that applies to the page."""
-    labels = list(site.labels.values()) + list(site.list_labels.values())
-    hits = F.col("_hits")
+    bad_shape, ok that applies to the page.
+
+    bad_shape: the action list is not a list, the first listings action has no
+    hits list, or a card's hit (the last hit with the card's id) has a mapped
+    detail label without ``en``.
+    """
+    hits = F.col("hits")
     broken = F.exists("cards", lambda c: _label_broken(
-        _last_hit(hits, listing_id(c["href"]))["hit"]["details"], labels))
+        _last_hit(hits, listing_id(c["href"]))["details"]))
     status = (F.when(~F.col("has_html"), "fetch_failed")
               .when(F.size("cards") == 0, "no_cards")
               .when(F.col("state").isNull(), "no_state")
               .when(~F.col("valid"), "bad_json")
-              .when(F.col("_actions").isNull(), "bad_shape")
-              .when(F.col("_action").isNotNull() & F.col("_hits_raw").isNull(), "bad_shape")
+              .when(~F.col("actions_ok"), "bad_shape")
+              .when(F.col("has_action") & ~F.col("hits_ok"), "bad_shape")
               .when(F.coalesce(broken, F.lit(False)), "bad_shape")
               .otherwise("ok"))
-    return parsed_hits.withColumn("status", status)
+    return parsed.withColumn("status", status)
 
 
 def classified_pages(pages: DataFrame, keep_html: bool = False,
                      site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Parse, read the page state and classify each page."""
-    return classify(with_hits(parse_pages(pages, keep_html, site), site), site)
+    """Parse each page once and classify it."""
+    return classify(parse_pages(pages, keep_html, site))
 
 
 # -- page-level outputs ------------------------------------------------------------
@@ -184,41 +160,34 @@ def page_state(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("has_html")).select("page_id", "state", "valid")
 
 
-def select_hits(parsed_hits: DataFrame) -> DataFrame:
-    return (parsed_hits.filter(F.col("valid"))
-            .select("page_id", F.posexplode("_hits_raw").alias("hit_pos", "_raw"))
-            .select("page_id", F.col("hit_pos").cast("int").alias("hit_pos"),
-                    F.from_json("_raw", _HIT).alias("hit"))
-            .select("page_id", "hit_pos", F.col("hit.uuid").alias("uuid"),
-                    F.col("hit.price").alias("price")))
+def select_hits(parsed: DataFrame) -> DataFrame:
+    """Every hit of the first listings action, with its position."""
+    return (parsed.filter(F.col("valid"))
+            .select("page_id", F.explode("hits").alias("h"))
+            .select("page_id", F.col("h.hit_pos").alias("hit_pos"),
+                    F.col("h.uuid").alias("uuid"), F.col("h.price").alias("price")))
 
 
-def deduped_hits(parsed_hits: DataFrame) -> DataFrame:
+def deduped_hits(parsed: DataFrame) -> DataFrame:
     """One row per page and uuid: the last hit carrying that uuid."""
-    return (parsed_hits.filter(F.col("valid"))
-            .select("page_id", F.explode(_unique_hits(F.col("_hits"))).alias("h"))
-            .select("page_id", F.col("h.hit.uuid").alias("uuid"),
-                    F.col("h.hit_pos").cast("int").alias("hit_pos"), F.col("h.hit").alias("hit")))
+    return (parsed.filter(F.col("valid"))
+            .select("page_id", F.explode(_unique_hits(F.col("hits"))).alias("hit"))
+            .select("page_id", F.col("hit.uuid").alias("uuid"),
+                    F.col("hit.hit_pos").alias("hit_pos"), "hit"))
 
 
-def dedupe_hits(parsed_hits: DataFrame) -> DataFrame:
-    return deduped_hits(parsed_hits).select("page_id", "uuid", "hit_pos",
-                                            F.col("hit.price").alias("price"))
+def dedupe_hits(parsed: DataFrame) -> DataFrame:
+    return deduped_hits(parsed).select("page_id", "uuid", "hit_pos",
+                                       F.col("hit.price").alias("price"))
 
 
 def pivot_details(hits: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """Rows of :func:`deduped_hits` with one column per detail label."""
     details = F.col("hit.details")
-    cols = []
-    for name, label in site.labels.items():
-        value = _detail_value(details, label)
-        if name == "spec":
-            value = remove_first(value, SPEC_SUFFIX)
-        cols.append(F.nullif(value, F.lit("")).alias(name))
-    cols.append(F.nullif(F.col("hit.neighbourhood.en"), F.lit("")).alias("neighbourhood"))
-    for name, label in site.list_labels.items():
-        cols.append(F.coalesce(F.from_json(_detail_value(details, label), "array<string>"),
-                               F.array().cast("array<string>")).alias(name))
+    cols = [_label_column(details, name, label) for name, label in site.labels.items()]
+    cols.append(F.nullif(F.col("hit.neighbourhood"), F.lit("")).alias("neighbourhood"))
+    cols += [_detail_values(details, label).alias(name)
+             for name, label in site.list_labels.items()]
     return hits.select("page_id", "uuid", *cols)
 
 
@@ -253,14 +222,13 @@ def absolute_detail_url(card_rows: DataFrame, site: SiteProfile = DEFAULT_SITE)
                             absolute_url("href", site.origin).alias("detailPageUrl"))
 
 
-def join_cards_hits(parsed_hits: DataFrame) -> DataFrame:
+def join_cards_hits(parsed: DataFrame) -> DataFrame:
     """Each card with the position of its page's last hit of the same id."""
-    return (parsed_hits.select("page_id", "_hits", F.explode("cards").alias("c"))
+    return (parsed.select("page_id", "hits", F.explode("cards").alias("c"))
             .select("page_id", F.col("c.card_pos").alias("card_pos"),
-                    listing_id("c.href").alias("listingId"), "_hits")
+                    listing_id("c.href").alias("listingId"), "hits")
             .select("page_id", "card_pos", "listingId",
-                    _last_hit(F.col("_hits"), F.col("listingId"))["hit_pos"]
-                    .cast("int").alias("hit_pos")))
+                    _last_hit(F.col("hits"), F.col("listingId"))["hit_pos"].alias("hit_pos")))
 
 
 def _ok_pages_numbered(classified: DataFrame) -> DataFrame:
@@ -303,6 +271,11 @@ def failed_pages(classified: DataFrame) -> DataFrame:
             .select("page_id", "url", "fetched_at", "html", "status"))
 
 
+_PLAIN_LABELS = ["bodyType", "engineCapacity", "horsepower", "transmissionType", "cylinders",
+                 "interiorColor", "exteriorColor", "doors", "seatingCapacity", "trim",
+                 "warranty", "fuelType", "motorsTrim", "sellerType"]
+
+
 def records(classified: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """The 35-field collected record of every card on an ok page, with its pos.
 
@@ -310,46 +283,35 @@ def records(classified: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFram
     id. Falsy hit and detail values become NULL, as the collector writes them.
     """
     rows = (_ok_pages_numbered(classified)
-            .select("page_id", "_start", "_hits", F.explode("cards").alias("c"))
+            .select("page_id", "_start", "hits", F.explode("cards").alias("c"))
             .withColumn("listingId", listing_id("c.href"))
-            .withColumn("_h", _last_hit(F.col("_hits"), F.col("listingId"))["hit"]))
+            .withColumn("_h", _last_hit(F.col("hits"), F.col("listingId"))))
     details = F.col("_h.details")
 
     def label(name: str) -> Column:
-        value = _detail_value(details, site.labels[name])
-        if name == "spec":
-            value = remove_first(value, SPEC_SUFFIX)
-        return F.nullif(value, F.lit(""))
-
-    def listed(name: str) -> Column:
-        return F.coalesce(F.from_json(_detail_value(details, site.list_labels[name]),
-                                      "array<string>"), F.array().cast("array<string>"))
+        return _label_column(details, name, site.labels[name])
 
     year = falsy_to_null(leading_int(clean_text("c.year_text")), 0)
     mileage = falsy_to_null(leading_int(clean_text("c.kms_text"), strip_commas=True), 0)
-    out = rows.select(
+    return rows.select(
         "page_id", F.col("c.card_pos").alias("card_pos"),
         (F.col("_start") + F.col("c.card_pos")).cast("long").alias("pos"), "listingId",
-        label("make").alias("make"), label("model").alias("model"),
-        year.alias("year"), mileage.alias("mileage"),
+        label("make"), label("model"), year.alias("year"), mileage.alias("mileage"),
         F.nullif(F.col("_h.price"), F.lit(0.0)).alias("price"),
         join_title("c.headings").alias("title"),
-        label("spec").alias("spec"),
+        label("spec"),
         F.nullif(F.col("_h.is_premium"), F.lit(False)).alias("isPremium"),
-        *[label(n).alias(n) for n in ["bodyType", "engineCapacity", "horsepower",
-                                      "transmissionType", "cylinders", "interiorColor",
-                                      "exteriorColor", "doors", "seatingCapacity", "trim",
-                                      "warranty", "fuelType", "motorsTrim", "sellerType"]],
+        *[label(n) for n in _PLAIN_LABELS],
         clean_text("c.location_text").alias("location"),
-        F.nullif(F.col("_h.neighbourhood.en"), F.lit("")).alias("neighbourhood"),
+        F.nullif(F.col("_h.neighbourhood"), F.lit("")).alias("neighbourhood"),
         absolute_url("c.href", site.origin).alias("detailPageUrl"),
         keyword_flag("c.text", "negotiable").alias("isNegotiable"),
         F.col("c.thumbnail").alias("thumbnailUrl"),
-        label("vehicleReference").alias("vehicleReference"),
+        label("vehicleReference"),
         F.nullif(F.col("_h.is_verified_user"), F.lit(False)).alias("isVerifiedUser"),
         epoch_to_iso("_h.created_at").alias("createdAt"),
         epoch_to_iso("_h.added").alias("added"),
         clean_badges("c.badge_texts").alias("badges"),
-        listed("extras").alias("extras"), listed("technicalFeatures").alias("technicalFeatures"),
+        _detail_values(details, site.list_labels["extras"]).alias("extras"),
+        _detail_values(details, site.list_labels["technicalFeatures"]).alias("technicalFeatures"),
     )
-    return out

@@ -121,15 +121,93 @@ def _no_constants(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def load_json(text: str):
+    """Parse ``text`` as a browser's JSON.parse does; raise ValueError if it is not JSON."""
+    return json.loads(text, parse_constant=_no_constants)
+
+
 def is_json(text: str) -> bool:
     """True when ``text`` is one JSON document as a browser's JSON.parse reads it."""
     try:
-        json.loads(text, parse_constant=_no_constants)
+        load_json(text)
         return True
     except (ValueError, RecursionError):
         return False
 
 
+def _js_text(value) -> str | None:
+    """A JSON scalar as the text a page script would see; objects stay JSON text."""
+    if value is None:
+        return None
+    if isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, float) and value.is_integer():
+        return str(int(value))
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def _number(value) -> float | None:
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        return None
+    return float(value)
+
+
+def _detail(value) -> dict:
+    """One detail label: present, whether it has ``en``, and its value as text or list."""
+    en = value.get("en") if isinstance(value, dict) else None
+    inner = en.get("value") if isinstance(en, dict) else None
+    listed = [_js_text(x) for x in inner] if isinstance(inner, list) else None
+    return {"present": value is not None, "has_en": en is not None,
+            "value": _js_text(inner), "values": listed}
+
+
+def _hit(pos: int, hit, labels: frozenset) -> dict:
+    if not isinstance(hit, dict):
+        return {"hit_pos": pos, "uuid": None, "price": None, "is_premium": None,
+                "is_verified_user": None, "created_at": None, "added": None,
+                "neighbourhood": None, "details": None}
+    details = hit.get("details")
+    hood = hit.get("neighbourhood")
+    return {
+        "hit_pos": pos, "uuid": _js_text(hit.get("uuid")), "price": _number(hit.get("price")),
+        "is_premium": hit.get("is_premium") if isinstance(hit.get("is_premium"), bool) else None,
+        "is_verified_user": hit.get("is_verified_user")
+        if isinstance(hit.get("is_verified_user"), bool) else None,
+        "created_at": _number(hit.get("created_at")), "added": _number(hit.get("added")),
+        "neighbourhood": _js_text(hood.get("en")) if isinstance(hood, dict) else None,
+        "details": {k: _detail(v) for k, v in details.items() if k in labels}
+        if isinstance(details, dict) else None,
+    }
+
+
+def read_state(doc, action_type: str, labels: frozenset) -> dict:
+    """Navigate the page state: the action list, its first listings action, its hits.
+
+    ``actions_ok`` is false when props.pageProps.reduxWrapperActionsGIPP is not a
+    list; ``hits_ok`` is false when the first action of ``action_type`` has no
+    hits list; ``hits`` is NULL unless it is a list.
+    """
+    props = doc.get("props") if isinstance(doc, dict) else None
+    page_props = props.get("pageProps") if isinstance(props, dict) else None
+    actions = page_props.get("reduxWrapperActionsGIPP") if isinstance(page_props, dict) else None
+    if not isinstance(actions, list):
+        return {"actions_ok": False, "has_action": False, "hits_ok": None, "hits": None}
+    action = next((a for a in actions if isinstance(a, dict) and a.get("type") == action_type),
+                  None)
+    if action is None:
+        return {"actions_ok": True, "has_action": False, "hits_ok": None, "hits": None}
+    payload = action.get("payload")
+    hits = payload.get("hits") if isinstance(payload, dict) else None
+    if not isinstance(hits, list):
+        return {"actions_ok": True, "has_action": True, "hits_ok": False, "hits": None}
+    return {"actions_ok": True, "has_action": True, "hits_ok": True,
+            "hits": [_hit(i, h, labels) for i, h in enumerate(hits)]}
+
+
 def _classes(node: Node) -> list[str]:
     return node.attrs.get("class", "").split()
 
@@ -162,10 +240,14 @@ def card_fields(card: Node, pos: int, location_class: str) -> dict:
     }
 
 
-def parse_page(html: str | None, location_class: str) -> dict:
-    """Page state text, its JSON validity and the raw card fields of one page."""
+_NO_STATE = {"actions_ok": None, "has_action": None, "hits_ok": None, "hits": None}
+
+
+def parse_page(html: str | None, location_class: str, action_type: str,
+               labels: frozenset) -> dict:
+    """State text and validity, the state's hits and the raw card fields of a page."""
     if html is None:
-        return {"has_html": False, "state": None, "valid": None, "cards": []}
+        return {"has_html": False, "state": None, "valid": None, "cards": [], **_NO_STATE}
     tree = parse(html)
     state = None
     cards = []
@@ -174,8 +256,16 @@ def parse_page(html: str | None, location_class: str) -> dict:
             cards.append(card_fields(node, len(cards), location_class))
         if state is None and node.in_body and node.attrs.get("id") == STATE_ID:
             state = node.text()
-    return {"has_html": True, "state": state,
-            "valid": None if state is None else is_json(state), "cards": cards}
+    out = {"has_html": True, "state": state, "valid": None, "cards": cards, **_NO_STATE}
+    if state is not None:
+        try:
+            doc = load_json(state)
+        except (ValueError, RecursionError):
+            out["valid"] = False
+        else:
+            out["valid"] = True
+            out.update(read_state(doc, action_type, labels))
+    return out
 
 
 CARD_STRUCT = pa.struct([
@@ -184,23 +274,51 @@ CARD_STRUCT = pa.struct([
     ("thumbnail", pa.string()), ("badge_texts", pa.list_(pa.string())), ("text", pa.string()),
 ])
 
-PARSED_DDL = ("has_html boolean, state string, valid boolean, cards array<struct<"
-              "card_pos: int, href: string, headings: array<string>, year_text: string, "
-              "kms_text: string, location_text: string, thumbnail: string, "
-              "badge_texts: array<string>, text: string>>")
+DETAIL_STRUCT = pa.struct([
+    ("present", pa.bool_()), ("has_en", pa.bool_()), ("value", pa.string()),
+    ("values", pa.list_(pa.string())),
+])
+
+HIT_STRUCT = pa.struct([
+    ("hit_pos", pa.int32()), ("uuid", pa.string()), ("price", pa.float64()),
+    ("is_premium", pa.bool_()), ("is_verified_user", pa.bool_()),
+    ("created_at", pa.float64()), ("added", pa.float64()), ("neighbourhood", pa.string()),
+    ("details", pa.map_(pa.string(), DETAIL_STRUCT)),
+])
+
+PARSED_DDL = (
+    "has_html boolean, state string, valid boolean, actions_ok boolean, has_action boolean, "
+    "hits_ok boolean, hits array<struct<hit_pos: int, uuid: string, price: double, "
+    "is_premium: boolean, is_verified_user: boolean, created_at: double, added: double, "
+    "neighbourhood: string, details: map<string, struct<present: boolean, has_en: boolean, "
+    "value: string, values: array<string>>>>>, cards array<struct<"
+    "card_pos: int, href: string, headings: array<string>, year_text: string, "
+    "kms_text: string, location_text: string, thumbnail: string, "
+    "badge_texts: array<string>, text: string>>")
 
 PARSED_FIELDS = [("has_html", pa.bool_()), ("state", pa.string()), ("valid", pa.bool_()),
-                 ("cards", pa.list_(CARD_STRUCT))]
+                 ("actions_ok", pa.bool_()), ("has_action", pa.bool_()), ("hits_ok", pa.bool_()),
+                 ("hits", pa.list_(HIT_STRUCT)), ("cards", pa.list_(CARD_STRUCT))]
+
+
+def _arrow_value(name: str, value):
+    if name == "hits" and value is not None:
+        return [{**h, "details": None if h["details"] is None else list(h["details"].items())}
+                for h in value]
+    return value
 
 
-def batches_parser(html_column: str, keep_html: bool, location_class: str):
+def batches_parser(html_column: str, keep_html: bool, location_class: str,
+                   action_type: str, labels: list[str]):
     """The function ``mapInArrow`` runs: adds the parsed columns to each batch."""
+    wanted = frozenset(labels)
 
     def run(batches):
         for batch in batches:
             htmls = batch.column(batch.schema.get_field_index(html_column)).to_pylist()
-            parsed = [parse_page(h, location_class) for h in htmls]
-            arrays = [pa.array([p[name] for p in parsed], type=t) for name, t in PARSED_FIELDS]
+            parsed = [parse_page(h, location_class, action_type, wanted) for h in htmls]
+            arrays = [pa.array([_arrow_value(name, p[name]) for p in parsed], type=t)
+                      for name, t in PARSED_FIELDS]
             names = [n for n in batch.schema.names if keep_html or n != html_column]
             cols = [batch.column(batch.schema.get_field_index(n)) for n in names]
             yield pa.RecordBatch.from_arrays(cols + arrays,
