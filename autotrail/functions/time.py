@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 BATCH_NAME_TIME = "yyyy-MM-dd'T'HH-mm-ss"
 
-# Name of a batch file: 19 characters of UTC time, '-', the record count.
-BATCH_NAME_PATTERN = r"^(.{19})-([0-9]+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,17 +43,21 @@ def batch_timestamp(name: Column | str, whole_seconds: bool = False) -> Column:
 
     The first 19 characters are a UTC time; the first three digits of the record
     count, padded right with zeros, are read as milliseconds (``-25`` gives
-    .250, ``-39975`` gives .399). NULL when the name does not parse.
+    .250, ``-39975`` gives .399). NULL when the name does not parse. Built from
+    substrings and ``make_timestamp`` rather than a date pattern, since it runs
+    once per record.
     """
     n = _col(name)
-    head = F.regexp_extract(n, BATCH_NAME_PATTERN, 1)
-    count = F.regexp_extract(n, BATCH_NAME_PATTERN, 2)
-    base = F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit(BATCH_NAME_TIME + "X"))
-    millis = F.rpad(F.substring(count, 1, 3), 3, "0").cast("long")
-    if whole_seconds:
-        millis = F.lit(0)
-    return F.when((head != "") & base.isNotNull(),
-                  F.timestamp_millis(F.unix_millis(base) + millis))
+    shaped = n.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(n, start, length).cast("int")
+
+    base = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                part(18, 2), F.lit("UTC"))
+    digits = F.regexp_extract(F.substring(n, 21, 3), "^[0-9]+", 0)
+    millis = F.lit(0).cast("long") if whole_seconds else F.rpad(digits, 3, "0").cast("long")
+    return F.when(shaped, F.timestamp_millis(F.unix_millis(base) + millis))
 
 
 def batch_name(ts: Column | str, count: Column | str) -> Column:

@@ -50,6 +50,7 @@ class FoldSettings:
     hot_key_rows: int = 5_000
     chunk_rows: int = 20_000
     max_hot_keys: int = 10_000
+    whole_seconds: bool = False
 
 
 DEFAULT_FOLD = FoldSettings()
@@ -83,9 +84,9 @@ def coerce_payload(records: DataFrame) -> DataFrame:
     })
 
 
-def payload(records: DataFrame, whole_seconds: bool = False) -> DataFrame:
-    """Keyed, typed records with their batch time: the input of the fold."""
-    return coerce_payload(drop_keyless(with_batch_time(records, whole_seconds)))
+def payload(records: DataFrame) -> DataFrame:
+    """Keyed, typed records: the input of the fold, which adds batch times itself."""
+    return coerce_payload(drop_keyless(records))
 
 
 def match_existing(keyed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -98,19 +99,23 @@ def match_existing(keyed: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _fold_rows(listings: DataFrame, incoming: DataFrame) -> DataFrame:
     stored = listings.select(
-        F.lit(0).alias("_inc"), F.lit(0).cast("long").alias("_tsk"),
-        F.lit("").alias("batch_file"), F.lit(-1).cast("long").alias("pos"),
-        F.lit(None).cast("timestamp").alias("batch_ts"),
+        F.lit(0).alias("_inc"), F.lit("").alias("batch_file"), F.lit(-1).cast("long").alias("pos"),
         KEY, *ATTRIBUTES, F.col("last_updated").alias("_stored_lu"))
     rows = incoming.select(
-        F.lit(1).alias("_inc"),
-        F.coalesce(F.unix_micros("batch_ts"), F.lit(_NO_TIME)).alias("_tsk"),
-        "batch_file", F.col("pos").cast("long").alias("pos"), "batch_ts",
+        F.lit(1).alias("_inc"), "batch_file", F.col("pos").cast("long").alias("pos"),
         KEY, *[F.col(c).cast(listings.schema[c].dataType).alias(c) for c in ATTRIBUTES],
         F.lit(None).cast("timestamp").alias("_stored_lu"))
     return stored.unionByName(rows)
 
 
+def _with_times(rows: DataFrame, whole_seconds: bool = False) -> DataFrame:
+    """Batch time and its sort key; stored rows sort first and have no time."""
+    ts = F.when(F.col("_inc") == 1, batch_timestamp("batch_file", whole_seconds))
+    return rows.withColumn("batch_ts", ts).withColumn(
+        "_tsk", F.when(F.col("_inc") == 0, F.lit(0).cast("long"))
+        .otherwise(F.coalesce(F.unix_micros("batch_ts"), F.lit(_NO_TIME))))
+
+
 def fold(listings: DataFrame, incoming: DataFrame,
          settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
     """Run the ordered merge and return one row per stored row and keyed record.
@@ -120,7 +125,13 @@ def fold(listings: DataFrame, incoming: DataFrame,
     ``c``: ``c`` (its own value), ``_prev_c`` (state before it), ``_state_c``
     (state after it) and ``_chg_c`` (whether it changes ``c``); plus ``_inc``
     (1 for records, 0 for stored rows), ``_new``, ``_changed``, ``_tracked``,
-    ``action`` and ``_lu`` (the last_updated it sets, if any).
+    ``action``, ``_lu`` (the last_updated it sets, if any), ``_hot``,
+    ``_last_in_part`` and ``_part_lu`` (used by :func:`merged_state`).
+
+    The fold is one window, partitioned by key and chunk. For a hot key, the
+    state carried into each chunk from earlier chunks is computed beforehand
+    from the hot rows alone (last non-NULL value per chunk, then a window
+    over the chunks of one key) and joined to the rows before the window.
     """
     rows = _fold_rows(listings, incoming)
 
@@ -136,7 +147,6 @@ def fold(listings: DataFrame, incoming: DataFrame,
     # Chunk of a row: constant for ordinary keys, (file, position range) for hot ones.
     chunk = {
         "_c_inc": F.when(F.col("_hot"), F.col("_inc")).otherwise(F.lit(0)),
-        "_c_tsk": F.when(F.col("_hot"), F.col("_tsk")).otherwise(F.lit(0)),
         "_c_file": F.when(F.col("_hot"), F.col("batch_file")).otherwise(F.lit("")),
         "_c_part": F.when(F.col("_hot"), F.floor(F.col("pos") / settings.chunk_rows))
                     .otherwise(F.lit(0)).cast("long"),
@@ -144,35 +154,39 @@ def fold(listings: DataFrame, incoming: DataFrame,
     chunk_cols = list(chunk)
     rows = rows.withColumns(chunk)
 
-    w = Window.partitionBy(KEY, *chunk_cols).orderBy(*ORDER_COLS)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        *[F.last(c, ignorenulls=True).over(before).alias(f"_within_{c}") for c in ATTRIBUTES],
-    )
-
-    cold = rows.filter(~F.col("_hot")).select(
-        "*", F.lit(0).cast("long").alias("_chunks_before"),
-        *[F.col(f"_within_{c}").alias(f"_prev_{c}") for c in ATTRIBUTES])
+    # Shuffle once on key and chunk; batch times are derived after the shuffle,
+    # in parallel.
+    rows = _with_times(rows.repartition(KEY, *chunk_cols), settings.whole_seconds)
 
-    hot_rows = rows.filter(F.col("_hot"))
-    summary = (hot_rows.groupBy(KEY, *chunk_cols)
-               .agg(F.max_by(F.struct(*[F.coalesce(c, f"_within_{c}").alias(c)
-                                        for c in ATTRIBUTES]),
-                             F.struct(*ORDER_COLS)).alias("_last")))
-    w2 = Window.partitionBy(KEY).orderBy(*chunk_cols)
+    # State carried into each hot chunk: last non-NULL value per attribute of
+    # every earlier chunk of the key. The summary reads the same shuffled rows
+    # (already partitioned by key and chunk) and has one row per hot chunk; the
+    # carry window runs over those few rows only.
+    order = F.struct(*ORDER_COLS)
+    summary = (rows.filter(F.col("_hot")).groupBy(KEY, *chunk_cols)
+               .agg(F.min("_tsk").alias("_c_tsk"), F.max("_stored_lu").alias("_c_lu"),
+                    *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"_last_{c}")
+                      for c in ATTRIBUTES]))
+    w2 = Window.partitionBy(KEY).orderBy("_c_inc", "_c_tsk", "_c_file", "_c_part")
     before2 = w2.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         KEY, *chunk_cols,
         (F.row_number().over(w2) - 1).cast("long").alias("_chunks_before"),
-        *[F.last(f"_last.{c}", ignorenulls=True).over(before2).alias(f"_carry_{c}")
+        *[F.last(f"_last_{c}", ignorenulls=True).over(before2).alias(f"_carry_{c}")
           for c in ATTRIBUTES])
-    warm = hot_rows.join(carry, [KEY, *chunk_cols]).select(
-        *[F.col(c) for c in rows.columns], "_chunks_before",
-        *[F.coalesce(f"_within_{c}", f"_carry_{c}").alias(f"_prev_{c}") for c in ATTRIBUTES])
+    rows = rows.join(carry, [KEY, *chunk_cols], "left")
 
-    folded = cold.unionByName(warm)
+    w = Window.partitionBy(KEY, *chunk_cols).orderBy(*ORDER_COLS)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        *[F.col(c) for c in ["_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu",
+                             "_hot", *chunk_cols, *ATTRIBUTES]],
+        F.row_number().over(w).alias("_rn"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last_in_part"),
+        F.coalesce("_chunks_before", F.lit(0)).alias("_chunks_before"),
+        *[F.coalesce(F.last(c, ignorenulls=True).over(before), F.col(f"_carry_{c}"))
+          .alias(f"_prev_{c}") for c in ATTRIBUTES],
+    )
 
     inc = F.col("_inc") == 1
     chg = {c: (inc & F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")))
@@ -180,20 +194,23 @@ def fold(listings: DataFrame, incoming: DataFrame,
     is_new = inc & (F.col("_rn") == 1) & (F.col("_chunks_before") == 0)
     changed = reduce(lambda a, b: a | b, chg.values())
     tracked = reduce(lambda a, b: a | b, [chg[c] for c in TRACKED])
-    out = folded.select(
-        "_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu",
-        *ATTRIBUTES,
+    out = rows.select(
+        "_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu", "_hot",
+        "_last_in_part", *ATTRIBUTES,
         *[f"_prev_{c}" for c in ATTRIBUTES],
         *[F.coalesce(c, f"_prev_{c}").alias(f"_state_{c}") for c in ATTRIBUTES],
         *[chg[c].alias(f"_chg_{c}") for c in ATTRIBUTES],
         is_new.alias("_new"), changed.alias("_changed"), tracked.alias("_tracked"),
+        *chunk_cols,
     )
     action = (F.when(~inc, F.lit(None).cast("string"))
               .when(F.col("_new"), "new").when(F.col("_changed"), "updated")
               .otherwise("unchanged"))
     last_updated = (F.when(~inc, F.col("_stored_lu"))
                     .when(F.col("_new") | F.col("_changed"), F.col("batch_ts")))
-    return out.withColumns({"action": action, "_lu": last_updated})
+    out = out.withColumns({"action": action, "_lu": last_updated})
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return out.withColumn("_part_lu", F.last("_lu", ignorenulls=True).over(whole))
 
 
 def order_batches(records: DataFrame, bucket_rows: int = 100_000) -> DataFrame:
@@ -239,15 +256,15 @@ def carry_forward(folded: DataFrame) -> DataFrame:
 def merged_state(folded: DataFrame) -> DataFrame:
     """The state after all records: one row per stored or new key.
 
-    Aggregated per key with partial aggregation, so a hot key is combined
-    map-side instead of being collected into one task.
+    Only the last row of each fold partition takes part: one row per ordinary
+    key, and one per chunk of a hot key. Those rows are combined per key with
+    partial aggregation, so the shuffle carries about one row per key.
     """
     order = F.struct(*ORDER_COLS)
-    agg = folded.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(f"_state_{c}").alias(c) for c in ATTRIBUTES]), order)
-        .alias("_s"),
-        F.max_by("_lu", F.when(F.col("_lu").isNotNull(), order)).alias("last_updated"),
-    )
+    state = F.struct(*[F.col(f"_state_{c}").alias(c) for c in ATTRIBUTES])
+    agg = (folded.filter(F.col("_last_in_part")).groupBy(KEY).agg(
+        F.max_by(state, order).alias("_s"),
+        F.max_by("_part_lu", F.when(F.col("_part_lu").isNotNull(), order)).alias("last_updated")))
     return agg.select(KEY, *[F.col(f"_s.{c}").alias(c) for c in ATTRIBUTES], "last_updated")
 
 

@@ -26,7 +26,7 @@ from autotrail.sources.exports import refresh_time, snapshot_documents
 # Columns of the fold that the load's outputs need; the rest is dropped before
 # the fold is materialised.
 _FOLD_KEEP = ["_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "action", "_lu",
-              "_new", "_changed", "_tracked"]
+              "_new", "_changed", "_tracked", "_hot", "_last_in_part", "_part_lu"]
 
 
 @dataclass
