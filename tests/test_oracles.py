@@ -56,3 +56,20 @@ def con(sf_small):
 def test_job_matches_sql(spark, sf_small, con, name):
     df = getattr(jobs, name)(spark, sf_small)
     compare(df, con, CASES[name])
+
+
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
+                "FlatMapGroupsInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize("name", ["merge_listings", "classify_changes", "price_history_report",
+                                  "explode_features", "order_batches", "assign_history_ids"])
+def test_no_python_in_plans(spark, sf_small, name):
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_only_the_page_pass_uses_python(spark, sf_small):
+    plan = jobs.union_feeds(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
+    assert not any(node in plan for node in PYTHON_NODES if node != "MapInArrow")
