@@ -20,7 +20,6 @@ from autotrail.functions.time import batch_timestamp
 from autotrail.operators import merge
 from autotrail.plans.store import TableStore, Version
 from autotrail.schema import HISTORY, KEY, LISTINGS_COLUMNS
-from autotrail.session import cut_lineage
 from autotrail.sources.exports import refresh_time, snapshot_documents
 
 # Columns of the fold that the load's outputs need; the rest is dropped before
@@ -112,11 +111,11 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
     if not plan.load:
         return LoadOutcome(v, [], plan.stopped_at)
 
+    number = v.number + 1
     recs, folded = fold_files(listings, records, plan.load, settings)
     keep = _FOLD_KEEP + [f"_state_{c}" for c in merge.ATTRIBUTES]
-    folded = cut_lineage(folded.select(*keep))
+    folded = store.stage(folded.select(*keep), "fold", number)
 
-    number = v.number + 1
     tables = {name: list(paths) for name, paths in v.tables.items()}
 
     state = merge.merged_state(folded).select(*LISTINGS_COLUMNS)

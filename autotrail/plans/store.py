@@ -115,3 +115,14 @@ class TableStore:
         path = self.new_folder(name, version_number)
         df.write.mode("errorifexists").parquet(path)
         return path
+
+    def stage(self, df: DataFrame, name: str, version_number: int) -> DataFrame:
+        """Materialise an intermediate result in the store and read it back.
+
+        This computes ``df`` once and cuts its lineage: later jobs (and a retry
+        after a lost executor) read the written files instead of recomputing
+        the plan. Staged folders are never named in the commit log.
+        """
+        path = self.new_folder(f"_staging/{name}", version_number)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)

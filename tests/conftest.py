@@ -15,7 +15,8 @@ from autotrail.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="autotrail-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="autotrail-tests", shuffle_partitions=8,
+                            **{"spark.driver.memory": "6g"})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="autotrail-tests-"))
     yield session
 
