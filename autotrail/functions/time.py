@@ -64,8 +64,3 @@ def batch_name(ts: Column | str, count: Column | str) -> Column:
     """Batch file name for a run finished at ``ts`` holding ``count`` records."""
     return F.concat(F.date_format(_col(ts), BATCH_NAME_TIME), F.lit("-"),
                     _col(count).cast("string"), F.lit(".json"))
-
-
-def unix_millis_utc(ts: Column | str) -> Column:
-    """Epoch milliseconds of a timestamp."""
-    return F.unix_millis(_col(ts))

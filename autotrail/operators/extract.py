@@ -126,32 +126,45 @@ def _label_broken(details: Column) -> Column:
                                lambda d: d["present"] & ~d["has_en"]), F.lit(False))
 
 
-def classify(parsed: DataFrame) -> DataFrame:
-    """Add ``status``: the first of fetch_failed, no_cards, no_state, bad_json,
-    bad_shape, ok that applies to the page.
+def classify(parsed: DataFrame, strict: bool = True) -> DataFrame:
+    """Add ``status`` and ``_kept_cards`` (the cards that become records).
 
-    bad_shape: the action list is not a list, the first listings action has no
-    hits list, or a card's hit (the last hit with the card's id) has a mapped
-    detail label without ``en``.
+    ``status`` is the first of fetch_failed, no_cards, no_state, bad_json,
+    bad_shape, ok that applies to the page. bad_shape: the action list is not
+    a list, the first listings action has no hits list, or a card's hit (the
+    last hit with the card's id) has a mapped detail label without ``en``.
+
+    ``strict`` (the collector's live mode) keeps the cards of ok pages only.
+    With ``strict=False`` (re-extraction of saved pages) a page without cards
+    is ok, and a page whose n-th card breaks keeps the cards before it.
     """
     hits = F.col("hits")
-    broken = F.exists("cards", lambda c: _label_broken(
-        _last_hit(hits, listing_id(c["href"]))["details"]))
+    broken_pos = F.array_min(F.transform(
+        F.filter("cards", lambda c: _label_broken(_last_hit(hits, listing_id(c["href"]))["details"])),
+        lambda c: c["card_pos"]))
+    parsed = parsed.withColumn("_first_broken", broken_pos)
+    shape_ok = F.col("actions_ok") & ~(F.col("has_action") & ~F.col("hits_ok"))
+    no_cards = F.size("cards") == 0
     status = (F.when(~F.col("has_html"), "fetch_failed")
-              .when(F.size("cards") == 0, "no_cards")
+              .when(no_cards & F.lit(strict), "no_cards")
               .when(F.col("state").isNull(), "no_state")
               .when(~F.col("valid"), "bad_json")
-              .when(~F.col("actions_ok"), "bad_shape")
-              .when(F.col("has_action") & ~F.col("hits_ok"), "bad_shape")
-              .when(F.coalesce(broken, F.lit(False)), "bad_shape")
+              .when(~shape_ok, "bad_shape")
+              .when(F.col("_first_broken").isNotNull(), "bad_shape")
               .otherwise("ok"))
-    return parsed.withColumn("status", status)
+    parsed = parsed.withColumn("status", status)
+    none = F.array().cast(parsed.schema["cards"].dataType)
+    kept = F.when(F.col("status") == "ok", F.col("cards"))
+    if not strict:
+        kept = kept.when(F.col("has_html") & F.col("valid") & shape_ok,
+                         F.filter("cards", lambda c: c["card_pos"] < F.col("_first_broken")))
+    return parsed.withColumn("_kept_cards", F.coalesce(kept.otherwise(none), none))
 
 
 def classified_pages(pages: DataFrame, keep_html: bool = False,
-                     site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+                     site: SiteProfile = DEFAULT_SITE, strict: bool = True) -> DataFrame:
     """Parse each page once and classify it."""
-    return classify(parse_pages(pages, keep_html, site))
+    return classify(parse_pages(pages, keep_html, site), strict)
 
 
 # -- page-level outputs ------------------------------------------------------------
@@ -232,23 +245,23 @@ def join_cards_hits(parsed: DataFrame) -> DataFrame:
 
 
 def _ok_pages_numbered(classified: DataFrame) -> DataFrame:
-    """Ok pages with ``_start``, the load-order position of their first card.
+    """Pages with kept cards and ``_start``, the position of their first card.
 
     Page offsets come from per-(feed, page number) card totals, a table bounded
     by the frontier size, so no task numbers all cards.
     """
-    ok = classified.filter(F.col("status") == "ok")
+    ok = classified.filter(F.size("_kept_cards") > 0)
     ranked = global_position(
         ok, {"_b_feed": F.col("feed_pos"), "_b_page": F.col("page_num")},
         [F.col("fetched_at").asc(), F.col("page_id").asc()], "_end",
-        weight=F.size("cards"))
-    return ranked.withColumn("_start", F.col("_end") - F.size("cards"))
+        weight=F.size("_kept_cards"))
+    return ranked.withColumn("_start", F.col("_end") - F.size("_kept_cards"))
 
 
 def union_feeds(classified: DataFrame) -> DataFrame:
-    """Cards of ok pages numbered in feed, page, fetch time, page id, card order."""
+    """Kept cards numbered in feed, page, fetch time, page id, card order."""
     return (_ok_pages_numbered(classified)
-            .select("page_id", "_start", F.explode("cards").alias("c"))
+            .select("page_id", "_start", F.explode("_kept_cards").alias("c"))
             .select("page_id", F.col("c.card_pos").alias("card_pos"),
                     listing_id("c.href").alias("listingId"),
                     (F.col("_start") + F.col("c.card_pos")).cast("long").alias("pos")))
@@ -258,7 +271,7 @@ def extraction_summary(classified: DataFrame) -> DataFrame:
     """One row: cards on ok pages, good and failed pages, failed URLs by page id."""
     ok = F.col("status") == "ok"
     return classified.agg(
-        F.sum(F.when(ok, F.size("cards")).otherwise(0)).cast("long").alias("records"),
+        F.sum(F.size("_kept_cards")).cast("long").alias("records"),
         F.count_if(ok).alias("good_pages"),
         F.count_if(~ok).alias("failed_pages"),
         F.transform(F.array_sort(F.collect_list(F.when(~ok, F.struct("page_id", "url")))),
@@ -277,13 +290,13 @@ _PLAIN_LABELS = ["bodyType", "engineCapacity", "horsepower", "transmissionType",
 
 
 def records(classified: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """The 35-field collected record of every card on an ok page, with its pos.
+    """The 35-field collected record of every kept card, with its pos.
 
     A card's hit is the last hit on the same page whose uuid equals the card's
     id. Falsy hit and detail values become NULL, as the collector writes them.
     """
     rows = (_ok_pages_numbered(classified)
-            .select("page_id", "_start", "hits", F.explode("cards").alias("c"))
+            .select("page_id", "_start", "hits", F.explode("_kept_cards").alias("c"))
             .withColumn("listingId", listing_id("c.href"))
             .withColumn("_h", _last_hit(F.col("hits"), F.col("listingId"))))
     details = F.col("_h.details")

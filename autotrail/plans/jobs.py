@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autotrail.functions.text import listing_id
+from autotrail.functions.time import batch_timestamp as batch_time
 from autotrail.operators import extract, features, maintenance, merge, reports
 from autotrail.operators.frontier import page_frontier as _page_frontier
 from autotrail.plans import load as loader
@@ -134,7 +136,6 @@ def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_id_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    from autotrail.functions.text import listing_id
     return _records(spark, data_dir).select("batch_file", "pos",
                                             listing_id("detailPageUrl").alias("url_id"))
 
@@ -146,8 +147,8 @@ def explode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- inbox and loads ---------------------------------------------------------
 
 def batch_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    from autotrail.functions.time import batch_timestamp as ts
-    return _t(spark, data_dir, "batch_files").select("batch_file", ts("batch_file").alias("batch_ts"))
+    return _t(spark, data_dir, "batch_files").select(
+        "batch_file", batch_time("batch_file").alias("batch_ts"))
 
 
 def batch_name(spark: SparkSession, data_dir: str) -> DataFrame:

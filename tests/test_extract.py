@@ -146,3 +146,17 @@ def test_summary(classified):
     s = extract.extraction_summary(classified).collect()[0]
     assert s.records == 6 and s.good_pages == 3 and s.failed_pages == 8
     assert s.failed_urls[0] == "https://example.test/p2" and len(s.failed_urls) == 8
+
+
+def test_offline_mode_keeps_cards_before_a_broken_one(spark):
+    rows = [(pid, 0, pid, f"https://example.test/p{pid}", dt.datetime(2026, 1, 1, 0, 0, pid), PAGES[pid])
+            for pid in (1, 6, 7)]
+    pages = spark.createDataFrame(
+        rows, "page_id bigint, feed_pos int, page_num int, url string, fetched_at timestamp, html string")
+    offline = extract.classified_pages(pages, strict=False)
+    status = {r.page_id: r.status for r in offline.select("page_id", "status").collect()}
+    assert status == {1: "ok", 6: "ok", 7: "bad_shape"}
+    kept = sorted((r.page_id, r.card_pos) for r in extract.union_feeds(offline).collect())
+    assert kept == [(1, 0), (1, 1), (7, 0)]
+    summary = extract.extraction_summary(offline).collect()[0]
+    assert summary.records == 3 and summary.good_pages == 2
