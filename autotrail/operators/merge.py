@@ -20,9 +20,8 @@ chunks into later ones. No task ever holds a hot key's whole group.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autotrail.functions.text import leading_int
@@ -98,13 +97,14 @@ def match_existing(keyed: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _fold_rows(listings: DataFrame, incoming: DataFrame) -> DataFrame:
-    stored = listings.select(
-        F.lit(0).alias("_inc"), F.lit("").alias("batch_file"), F.lit(-1).cast("long").alias("pos"),
-        KEY, *ATTRIBUTES, F.col("last_updated").alias("_stored_lu"))
-    rows = incoming.select(
-        F.lit(1).alias("_inc"), "batch_file", F.col("pos").cast("long").alias("pos"),
-        KEY, *[F.col(c).cast(listings.schema[c].dataType).alias(c) for c in ATTRIBUTES],
-        F.lit(None).cast("timestamp").alias("_stored_lu"))
+    stored = listings.selectExpr(
+        "0 AS _inc", "'' AS batch_file", "CAST(-1 AS BIGINT) AS pos", KEY, *ATTRIBUTES,
+        "last_updated AS _stored_lu")
+    types = {f.name: f.dataType.simpleString() for f in listings.schema.fields}
+    rows = incoming.selectExpr(
+        "1 AS _inc", "batch_file", "CAST(pos AS BIGINT) AS pos", KEY,
+        *[f"CAST({c} AS {types[c]}) AS {c}" for c in ATTRIBUTES],
+        "CAST(NULL AS TIMESTAMP) AS _stored_lu")
     return stored.unionByName(rows)
 
 
@@ -116,22 +116,33 @@ def _with_times(rows: DataFrame, whole_seconds: bool = False) -> DataFrame:
         .otherwise(F.coalesce(F.unix_micros("batch_ts"), F.lit(_NO_TIME))))
 
 
+_CHUNK_COLS = ["_c_inc", "_c_file", "_c_part"]
+_ORDER_SQL = "_inc, _tsk, batch_file, pos"
+_PART_SQL = f"PARTITION BY {KEY}, {', '.join(_CHUNK_COLS)} ORDER BY {_ORDER_SQL}"
+_BEFORE_SQL = f"({_PART_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_WHOLE_SQL = f"({_PART_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+_CHUNK_ORDER_SQL = (f"(PARTITION BY {KEY} ORDER BY _c_inc, _c_tsk, _c_file, _c_part "
+                    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+
+
 def fold(listings: DataFrame, incoming: DataFrame,
          settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
     """Run the ordered merge and return one row per stored row and keyed record.
 
-    ``incoming`` holds keyed, typed records with ``batch_file``, ``pos`` and
-    ``batch_ts`` (see :func:`payload`). Each output row carries, per attribute
-    ``c``: ``c`` (its own value), ``_prev_c`` (state before it), ``_state_c``
-    (state after it) and ``_chg_c`` (whether it changes ``c``); plus ``_inc``
-    (1 for records, 0 for stored rows), ``_new``, ``_changed``, ``_tracked``,
-    ``action``, ``_lu`` (the last_updated it sets, if any), ``_hot``,
-    ``_last_in_part`` and ``_part_lu`` (used by :func:`merged_state`).
-
-    The fold is one window, partitioned by key and chunk. For a hot key, the
-    state carried into each chunk from earlier chunks is computed beforehand
-    from the hot rows alone (last non-NULL value per chunk, then a window
-    over the chunks of one key) and joined to the rows before the window.
+    ``incoming`` holds keyed, typed records with ``batch_file`` and ``pos``
+    (see :func:`payload`). Each output row carries, per attribute ``c``: ``c``
+    (its own value), ``_prev_c`` (state before it), ``_state_c`` (state after
+    it) and ``_chg_c`` (whether it changes ``c``); plus ``batch_ts``,
+    ``_inc`` (1 for records, 0 for stored rows), ``_new``, ``_changed``,
+    ``_tracked``, ``action``, ``_lu`` (the last_updated it sets, if any),
+    ``_hot``, ``_last_in_part`` and ``_part_lu`` (used by :func:`merged_state`).
+
+    The fold is one window, partitioned by key and chunk, after one shuffle
+    on the same columns. For a hot key, the state carried into each chunk from
+    earlier chunks comes from a per-chunk summary of the hot rows (last
+    non-NULL value per attribute) and a window over the chunks of one key,
+    joined to the rows before the fold window. The wide projections are
+    written as SQL expressions, which keeps plan construction cheap.
     """
     rows = _fold_rows(listings, incoming)
 
@@ -145,72 +156,57 @@ def fold(listings: DataFrame, incoming: DataFrame,
             .withColumn("_hot", F.coalesce("_hot", F.lit(False))))
 
     # Chunk of a row: constant for ordinary keys, (file, position range) for hot ones.
-    chunk = {
-        "_c_inc": F.when(F.col("_hot"), F.col("_inc")).otherwise(F.lit(0)),
-        "_c_file": F.when(F.col("_hot"), F.col("batch_file")).otherwise(F.lit("")),
-        "_c_part": F.when(F.col("_hot"), F.floor(F.col("pos") / settings.chunk_rows))
-                    .otherwise(F.lit(0)).cast("long"),
-    }
-    chunk_cols = list(chunk)
-    rows = rows.withColumns(chunk)
+    rows = rows.selectExpr(
+        "*", "CASE WHEN _hot THEN _inc ELSE 0 END AS _c_inc",
+        "CASE WHEN _hot THEN batch_file ELSE '' END AS _c_file",
+        f"CASE WHEN _hot THEN CAST(floor(pos / {int(settings.chunk_rows)}) AS BIGINT) "
+        "ELSE CAST(0 AS BIGINT) END AS _c_part")
 
     # Shuffle once on key and chunk; batch times are derived after the shuffle,
     # in parallel.
-    rows = _with_times(rows.repartition(KEY, *chunk_cols), settings.whole_seconds)
+    rows = _with_times(rows.repartition(KEY, *_CHUNK_COLS), settings.whole_seconds)
 
     # State carried into each hot chunk: last non-NULL value per attribute of
-    # every earlier chunk of the key. The summary reads the same shuffled rows
-    # (already partitioned by key and chunk) and has one row per hot chunk; the
-    # carry window runs over those few rows only.
-    order = F.struct(*ORDER_COLS)
-    summary = (rows.filter(F.col("_hot")).groupBy(KEY, *chunk_cols)
-               .agg(F.min("_tsk").alias("_c_tsk"), F.max("_stored_lu").alias("_c_lu"),
-                    *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"_last_{c}")
-                      for c in ATTRIBUTES]))
-    w2 = Window.partitionBy(KEY).orderBy("_c_inc", "_c_tsk", "_c_file", "_c_part")
-    before2 = w2.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        KEY, *chunk_cols,
-        (F.row_number().over(w2) - 1).cast("long").alias("_chunks_before"),
-        *[F.last(f"_last_{c}", ignorenulls=True).over(before2).alias(f"_carry_{c}")
+    # every earlier chunk of the key. The summary reads the shuffled rows and
+    # has one row per hot chunk; the carry window runs over those rows only.
+    order = "struct(_inc, _tsk, batch_file, pos)"
+    summary = (rows.filter(F.col("_hot")).groupBy(KEY, *_CHUNK_COLS).agg(
+        F.expr("min(_tsk) AS _c_tsk"),
+        *[F.expr(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN {order} END) AS _last_{c}")
+          for c in ATTRIBUTES]))
+    carry = summary.selectExpr(
+        KEY, *_CHUNK_COLS,
+        f"CAST(row_number() OVER (PARTITION BY {KEY} ORDER BY _c_inc, _c_tsk, _c_file, _c_part)"
+        " - 1 AS BIGINT) AS _chunks_before",
+        *[f"last(_last_{c}, true) OVER {_CHUNK_ORDER_SQL} AS _carry_{c}" for c in ATTRIBUTES])
+    rows = rows.join(carry, [KEY, *_CHUNK_COLS], "left")
+
+    base = ["_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu", "_hot",
+            *_CHUNK_COLS, *ATTRIBUTES]
+    rows = rows.selectExpr(
+        *base,
+        f"row_number() OVER ({_PART_SQL}) AS _rn",
+        f"lead(1) OVER ({_PART_SQL}) IS NULL AS _last_in_part",
+        "coalesce(_chunks_before, 0) AS _chunks_before",
+        *[f"coalesce(last({c}, true) OVER {_BEFORE_SQL}, _carry_{c}) AS _prev_{c}"
           for c in ATTRIBUTES])
-    rows = rows.join(carry, [KEY, *chunk_cols], "left")
-
-    w = Window.partitionBy(KEY, *chunk_cols).orderBy(*ORDER_COLS)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.select(
-        *[F.col(c) for c in ["_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu",
-                             "_hot", *chunk_cols, *ATTRIBUTES]],
-        F.row_number().over(w).alias("_rn"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last_in_part"),
-        F.coalesce("_chunks_before", F.lit(0)).alias("_chunks_before"),
-        *[F.coalesce(F.last(c, ignorenulls=True).over(before), F.col(f"_carry_{c}"))
-          .alias(f"_prev_{c}") for c in ATTRIBUTES],
-    )
 
-    inc = F.col("_inc") == 1
-    chg = {c: (inc & F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")))
-           for c in ATTRIBUTES}
-    is_new = inc & (F.col("_rn") == 1) & (F.col("_chunks_before") == 0)
-    changed = reduce(lambda a, b: a | b, chg.values())
-    tracked = reduce(lambda a, b: a | b, [chg[c] for c in TRACKED])
-    out = rows.select(
-        "_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu", "_hot",
-        "_last_in_part", *ATTRIBUTES,
+    chg = {c: f"(_inc = 1 AND {c} IS NOT NULL AND NOT ({c} <=> _prev_{c}))" for c in ATTRIBUTES}
+    any_chg = " OR ".join(chg.values())
+    tracked = " OR ".join(chg[c] for c in TRACKED)
+    out = rows.selectExpr(
+        *[c for c in base if c not in _CHUNK_COLS], "_last_in_part",
         *[f"_prev_{c}" for c in ATTRIBUTES],
-        *[F.coalesce(c, f"_prev_{c}").alias(f"_state_{c}") for c in ATTRIBUTES],
-        *[chg[c].alias(f"_chg_{c}") for c in ATTRIBUTES],
-        is_new.alias("_new"), changed.alias("_changed"), tracked.alias("_tracked"),
-        *chunk_cols,
-    )
-    action = (F.when(~inc, F.lit(None).cast("string"))
-              .when(F.col("_new"), "new").when(F.col("_changed"), "updated")
-              .otherwise("unchanged"))
-    last_updated = (F.when(~inc, F.col("_stored_lu"))
-                    .when(F.col("_new") | F.col("_changed"), F.col("batch_ts")))
-    out = out.withColumns({"action": action, "_lu": last_updated})
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return out.withColumn("_part_lu", F.last("_lu", ignorenulls=True).over(whole))
+        *[f"coalesce({c}, _prev_{c}) AS _state_{c}" for c in ATTRIBUTES],
+        *[f"{chg[c]} AS _chg_{c}" for c in ATTRIBUTES],
+        "(_inc = 1 AND _rn = 1 AND _chunks_before = 0) AS _new",
+        f"({any_chg}) AS _changed", f"({tracked}) AS _tracked", *_CHUNK_COLS)
+    out = out.selectExpr(
+        "*",
+        "CASE WHEN _inc = 0 THEN CAST(NULL AS STRING) WHEN _new THEN 'new' "
+        "WHEN _changed THEN 'updated' ELSE 'unchanged' END AS action",
+        "CASE WHEN _inc = 0 THEN _stored_lu WHEN _new OR _changed THEN batch_ts END AS _lu")
+    return out.selectExpr("*", f"last(_lu, true) OVER {_WHOLE_SQL} AS _part_lu")
 
 
 def order_batches(records: DataFrame, bucket_rows: int = 100_000) -> DataFrame:
@@ -260,12 +256,12 @@ def merged_state(folded: DataFrame) -> DataFrame:
     key, and one per chunk of a hot key. Those rows are combined per key with
     partial aggregation, so the shuffle carries about one row per key.
     """
-    order = F.struct(*ORDER_COLS)
-    state = F.struct(*[F.col(f"_state_{c}").alias(c) for c in ATTRIBUTES])
+    order = "struct(_inc, _tsk, batch_file, pos)"
+    state = "struct(" + ", ".join(f"_state_{c} AS {c}" for c in ATTRIBUTES) + ")"
     agg = (folded.filter(F.col("_last_in_part")).groupBy(KEY).agg(
-        F.max_by(state, order).alias("_s"),
-        F.max_by("_part_lu", F.when(F.col("_part_lu").isNotNull(), order)).alias("last_updated")))
-    return agg.select(KEY, *[F.col(f"_s.{c}").alias(c) for c in ATTRIBUTES], "last_updated")
+        F.expr(f"max_by({state}, {order}) AS _s"),
+        F.expr(f"max_by(_part_lu, CASE WHEN _part_lu IS NOT NULL THEN {order} END) AS last_updated")))
+    return agg.selectExpr(KEY, *[f"_s.{c} AS {c}" for c in ATTRIBUTES], "last_updated")
 
 
 def build_history(folded: DataFrame) -> DataFrame:
@@ -328,7 +324,3 @@ def late_batch_view(folded: DataFrame) -> DataFrame:
     touched = folded.filter(F.col("_inc") == 1).select(KEY).distinct()
     state = merged_state(folded)
     return state.join(touched, KEY, "left_semi").select(KEY, "price", "mileage", "last_updated")
-
-
-def state_col(c: str) -> Column:
-    return F.col(f"_state_{c}")
