@@ -273,16 +273,23 @@ def build_history(folded: DataFrame) -> DataFrame:
                     F.col("batch_ts").alias("changed_at"), "_tsk"))
 
 
-def assign_history_ids(history_rows: DataFrame, stored_history: DataFrame,
-                       bucket_rows: int = 100_000) -> DataFrame:
-    """Number new history rows after the largest stored id, in load order."""
-    base = stored_history.agg(F.coalesce(F.max("history_id"), F.lit(0)).cast("long")
-                              .alias("_base"))
+def assign_history_ids(history_rows: DataFrame, stored_history: DataFrame | None = None,
+                       bucket_rows: int = 100_000, base_id: int | None = None) -> DataFrame:
+    """Number new history rows after the largest stored id, in load order.
+
+    ``base_id`` is the largest stored id when the caller already knows it (a
+    load keeps it with each committed version); otherwise it is read from
+    ``stored_history``.
+    """
     ranked = global_position(
         history_rows,
         {"_b_ts": F.col("_tsk"), "_b_file": F.col("batch_file"),
          "_b_part": F.floor(F.col("pos") / bucket_rows).cast("long")},
         [F.col("pos").asc()], "_rank")
+    if base_id is not None:
+        return ranked.withColumn("history_id", F.lit(base_id).cast("long") + F.col("_rank")).drop("_rank")
+    base = stored_history.agg(F.coalesce(F.max("history_id"), F.lit(0)).cast("long")
+                              .alias("_base"))
     return (ranked.crossJoin(F.broadcast(base))
             .withColumn("history_id", F.col("_base") + F.col("_rank"))
             .drop("_base", "_rank"))

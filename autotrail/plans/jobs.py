@@ -131,7 +131,7 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = merge.build_history(_fold_all(spark, data_dir))
-    return merge.assign_history_ids(rows, _history(spark, data_dir)).select(
+    return merge.assign_history_ids(rows, stored_history=_history(spark, data_dir)).select(
         "batch_file", "pos", "history_id")
 
 

@@ -122,9 +122,11 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
     state_path = store.write(state, "listings", number)
     tables["listings"] = [state_path]
 
-    appended = merge.assign_history_ids(merge.build_history(folded), history)
-    tables["listing_history"] = tables.get("listing_history", []) + [
-        store.write(appended.select(*HISTORY.fieldNames()), "listing_history", number)]
+    base_id = _max_history_id(v, history)
+    appended = merge.assign_history_ids(merge.build_history(folded), base_id=base_id)
+    history_path = store.write(appended.select(*HISTORY.fieldNames()), "listing_history", number)
+    tables["listing_history"] = tables.get("listing_history", []) + [history_path]
+    added = spark.read.schema(HISTORY).parquet(history_path).count()
 
     when = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
     names = spark.createDataFrame([(n,) for n in plan.load], "batch_file string")
@@ -142,10 +144,21 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
                                           "snapshot", number)]
 
     version = store.commit(tables, {**v.notes, "loaded": ",".join(plan.load),
-                                    "stopped_at": plan.stopped_at or ""})
+                                    "stopped_at": plan.stopped_at or "",
+                                    "max_history_id": str(base_id + added)})
     return LoadOutcome(version, plan.load, plan.stopped_at)
 
 
+def _max_history_id(version: Version, history: DataFrame) -> int:
+    """Largest stored history id: kept with each load's version, so only the
+    first load of a store started from existing tables scans the history."""
+    known = version.notes.get("max_history_id")
+    if known:
+        return int(known)
+    top = history.agg(F.max("history_id").alias("m")).collect()[0]["m"]
+    return int(top or 0)
+
+
 def read_snapshot(store: TableStore, version: Version | None = None) -> DataFrame:
     v = version or store.current()
     return store.spark.read.parquet(*v.tables["snapshot"])
