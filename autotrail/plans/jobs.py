@@ -343,8 +343,17 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(spark, data_dir).select("page_id", "status")
 
 
+def _classified_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified pages written once to the shared folder and read back, for
+    jobs that read them twice (numbering cards needs page totals first), so
+    each page's HTML is parsed only once."""
+    path = work_folder(spark, "pages-parsed")
+    _classified(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.union_feeds(_classified(spark, data_dir))
+    return extract.union_feeds(_classified_once(spark, data_dir))
 
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +362,7 @@ def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's output: one 35-field record per card of every ok page."""
-    return extract.records(_classified(spark, data_dir))
+    return extract.records(_classified_once(spark, data_dir))
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,8 @@ def test_no_python_in_plans(spark, sf_small, name):
 
 
 def test_only_the_page_pass_uses_python(spark, sf_small):
-    plan = jobs.union_feeds(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    from autotrail.operators import extract
+    pages = extract.classified_pages(jobs._pages(spark, sf_small))
+    plan = extract.union_feeds(pages)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan
     assert not any(node in plan for node in PYTHON_NODES if node != "MapInArrow")
