@@ -145,7 +145,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
 
     version = store.commit(tables, {**v.notes, "loaded": ",".join(plan.load),
                                     "stopped_at": plan.stopped_at or "",
-                                    "max_history_id": str(base_id + added)})
+                                    "max_history_id": str(base_id + added)}, number)
     return LoadOutcome(version, plan.load, plan.stopped_at)
 
 

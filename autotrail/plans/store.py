@@ -76,12 +76,18 @@ class TableStore:
         doc = json.loads(top[0]["manifest"])
         return Version(top[0]["version"], doc["tables"], doc.get("notes", {}))
 
-    def commit(self, tables: dict[str, list[str]], notes: dict[str, str] | None = None) -> Version:
-        """Publish a new version naming the folders of every table."""
-        try:
-            number = self.current().number + 1
-        except FileNotFoundError:
-            number = 0
+    def commit(self, tables: dict[str, list[str]], notes: dict[str, str] | None = None,
+               number: int | None = None) -> Version:
+        """Publish a new version naming the folders of every table.
+
+        ``number`` is the version the caller prepared (one past the version it
+        read); by default it is taken from the log.
+        """
+        if number is None:
+            try:
+                number = self.current().number + 1
+            except FileNotFoundError:
+                number = 0
         doc = json.dumps({"tables": tables, "notes": notes or {}})
         (self.spark.createDataFrame([(number, doc)], _LOG_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self._log_dir()}/{number:010d}"))

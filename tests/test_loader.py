@@ -138,3 +138,30 @@ def test_uncommitted_write_is_invisible(spark, records):
     store.write(store.read("listings").limit(0), "listings", before.number + 1)
     assert store.current().number == before.number
     assert _state(store) == _state(store) and len(_state(store)) == 3
+
+
+def test_load_laws_on_stored_tables(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from autotrail.plans import jobs
+
+    store = jobs.new_store(spark, sf_small, "laws")
+    files, records = jobs._t(spark, sf_small, "batch_files"), jobs._records(spark, sf_small)
+    out = loader.load_batches(store, files, records)
+    assert out.loaded
+    summary = store.read("load_summary").collect()
+    assert all(r.total == r.new + r.updated + r.unchanged + r.skipped for r in summary)
+    before = jobs._listings(spark, sf_small).count()
+    assert store.read("listings").count() == before + sum(r.new for r in summary)
+    history = store.read("listing_history")
+    stored_max = jobs._history(spark, sf_small).agg(F.max("history_id")).collect()[0][0]
+    new_rows = history.filter(F.col("history_id") > stored_max)
+    last = (new_rows.groupBy("listingId").agg(F.max_by(F.struct("price", "mileage"), "history_id")
+                                               .alias("h"))
+            .join(store.read("listings"), "listingId")
+            .filter(~(F.col("h.price").eqNullSafe(F.col("price"))
+                      & F.col("h.mileage").eqNullSafe(F.col("mileage")))))
+    assert last.count() == 0
+    # A second load right after finds nothing pending.
+    again = loader.load_batches(store, files, records)
+    assert again.loaded == [] and store.read("listing_history").count() == history.count()
