@@ -52,6 +52,30 @@ def compact_table(spark: SparkSession, table: DataFrame, folder: str,
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def publish_rewrite(store: TableStore, name: str, rewritten: DataFrame,
+                    note: str) -> DataFrame:
+    """Write a rewritten table as the next version of ``name`` and switch readers to it.
+
+    The old folders stay untouched until nothing reads them; readers of the
+    store see either the old or the new version, never a mix.
+    """
+    v = store.current()
+    path = store.write(rewritten, name, v.number + 1)
+    tables = {k: list(p) for k, p in v.tables.items()}
+    tables[name] = [path]
+    store.commit(tables, {**v.notes, "rewrote": f"{name}: {note}"}, v.number + 1)
+    return store.read(name)
+
+
+def compact_in_store(store: TableStore, name: str = "listings",
+                     cluster_by: list[str] = CLUSTER_COLUMNS, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Compact a store table clustered on ``cluster_by`` and publish it."""
+    table = store.read(name)
+    files = max(1, math.ceil(table.count() / rows_per_file))
+    clustered = table.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
+    return publish_rewrite(store, name, clustered, "compacted by " + ", ".join(cluster_by))
+
+
 def purge_tables(store: TableStore, order: list[str]) -> DataFrame:
     """Publish an empty next version of each table, in the given order.
 

@@ -249,13 +249,15 @@ def export_listings_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- maintenance -------------------------------------------------------------
 
 def evolve_listings_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state rewritten into its next schema, published as a new table version."""
     return maintenance.publish_evolved(spark, _listings(spark, data_dir),
                                        work_folder(spark, "evolve"))
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.compact_table(spark, _listings(spark, data_dir),
-                                     work_folder(spark, "compact"))
+    """The state compacted and clustered, published as the store's next version."""
+    store = new_store(spark, data_dir, "compact")
+    return maintenance.compact_in_store(store, "listings")
 
 
 def purge_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,12 +95,13 @@ def fold_files(listings: DataFrame, records: DataFrame, names: list[str],
 def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
                  before: datetime | None = None, max_files: int | None = None,
                  settings: merge.FoldSettings = merge.DEFAULT_FOLD,
-                 loaded_at: datetime | None = None) -> LoadOutcome:
+                 loaded_at: datetime | None = None,
+                 always_refresh: bool = False) -> LoadOutcome:
     """Apply the pending files to the store and publish one new version.
 
     Writes the new state, the appended history rows, the ledger rows of the
-    loaded files and their load summary, and, when no file stopped the load,
-    a fresh JSON snapshot; then commits them together.
+    loaded files and their load summary, and, when no file stopped the load
+    (or ``always_refresh``), a fresh JSON snapshot; then commits them together.
     """
     spark = store.spark
     v = store.current()
@@ -138,7 +139,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
     tables["load_summary"] = tables.get("load_summary", []) + [
         store.write(summary, "load_summary", number)]
 
-    if plan.stopped_at is None:
+    if plan.stopped_at is None or always_refresh:
         fresh = spark.read.schema(store.read("listings", v).schema).parquet(state_path)
         tables["snapshot"] = [store.write(snapshot_documents(fresh, refresh_time()),
                                           "snapshot", number)]
