@@ -141,7 +141,7 @@ def fold(listings: DataFrame, incoming: DataFrame,
     on the same columns. For a hot key, the state carried into each chunk from
     earlier chunks comes from a per-chunk summary of the hot rows (last
     non-NULL value per attribute) and a window over the chunks of one key,
-    joined to the rows before the fold window. The wide projections are
+    joined to the rows after the fold window. The wide projections are
     written as SQL expressions, which keeps plan construction cheap.
     """
     rows = _fold_rows(listings, incoming)
@@ -179,17 +179,17 @@ def fold(listings: DataFrame, incoming: DataFrame,
         f"CAST(row_number() OVER (PARTITION BY {KEY} ORDER BY _c_inc, _c_tsk, _c_file, _c_part)"
         " - 1 AS BIGINT) AS _chunks_before",
         *[f"last(_last_{c}, true) OVER {_CHUNK_ORDER_SQL} AS _carry_{c}" for c in ATTRIBUTES])
-    rows = rows.join(carry, [KEY, *_CHUNK_COLS], "left")
-
     base = ["_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu", "_hot",
             *_CHUNK_COLS, *ATTRIBUTES]
     rows = rows.selectExpr(
         *base,
         f"row_number() OVER ({_PART_SQL}) AS _rn",
         f"lead(1) OVER ({_PART_SQL}) IS NULL AS _last_in_part",
-        "coalesce(_chunks_before, 0) AS _chunks_before",
-        *[f"coalesce(last({c}, true) OVER {_BEFORE_SQL}, _carry_{c}) AS _prev_{c}"
-          for c in ATTRIBUTES])
+        *[f"last({c}, true) OVER {_BEFORE_SQL} AS _within_{c}" for c in ATTRIBUTES])
+    # The carry joins after the window, so the sorted and buffered rows stay narrow.
+    rows = rows.join(carry, [KEY, *_CHUNK_COLS], "left").selectExpr(
+        *base, "_rn", "_last_in_part", "coalesce(_chunks_before, 0) AS _chunks_before",
+        *[f"coalesce(_within_{c}, _carry_{c}) AS _prev_{c}" for c in ATTRIBUTES])
 
     chg = {c: f"(_inc = 1 AND {c} IS NOT NULL AND NOT ({c} <=> _prev_{c}))" for c in ATTRIBUTES}
     any_chg = " OR ".join(chg.values())
