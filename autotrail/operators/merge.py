@@ -249,19 +249,30 @@ def carry_forward(folded: DataFrame) -> DataFrame:
                     *[F.col(f"_state_{c}").alias(c) for c in ATTRIBUTES]))
 
 
-def merged_state(folded: DataFrame) -> DataFrame:
+def merged_state(folded: DataFrame, materialised: bool = False) -> DataFrame:
     """The state after all records: one row per stored or new key.
 
     Only the last row of each fold partition takes part: one row per ordinary
-    key, and one per chunk of a hot key. Those rows are combined per key with
-    partial aggregation, so the shuffle carries about one row per key.
+    key, and one per chunk of a hot key. By default those rows are combined per
+    key with partial aggregation, so the shuffle carries about one row per key.
+    When ``folded`` is a materialised table (read from files, not a plan),
+    ordinary keys' last rows pass straight through with no shuffle at all and
+    only hot keys' chunk rows are combined; reading the table twice is then
+    cheaper than shuffling every key.
     """
     order = "struct(_inc, _tsk, batch_file, pos)"
     state = "struct(" + ", ".join(f"_state_{c} AS {c}" for c in ATTRIBUTES) + ")"
-    agg = (folded.filter(F.col("_last_in_part")).groupBy(KEY).agg(
+    last_rows = folded.filter(F.col("_last_in_part"))
+    combined = last_rows.filter(F.col("_hot")) if materialised else last_rows
+    agg = combined.groupBy(KEY).agg(
         F.expr(f"max_by({state}, {order}) AS _s"),
-        F.expr(f"max_by(_part_lu, CASE WHEN _part_lu IS NOT NULL THEN {order} END) AS last_updated")))
-    return agg.selectExpr(KEY, *[f"_s.{c} AS {c}" for c in ATTRIBUTES], "last_updated")
+        F.expr(f"max_by(_part_lu, CASE WHEN _part_lu IS NOT NULL THEN {order} END) AS last_updated"))
+    out = agg.selectExpr(KEY, *[f"_s.{c} AS {c}" for c in ATTRIBUTES], "last_updated")
+    if not materialised:
+        return out
+    plain = last_rows.filter(~F.col("_hot")).selectExpr(
+        KEY, *[f"_state_{c} AS {c}" for c in ATTRIBUTES], "_part_lu AS last_updated")
+    return plain.unionByName(out)
 
 
 def build_history(folded: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
 
     tables = {name: list(paths) for name, paths in v.tables.items()}
 
-    state = merge.merged_state(folded).select(*LISTINGS_COLUMNS)
+    state = merge.merged_state(folded, materialised=True).select(*LISTINGS_COLUMNS)
     state_path = store.write(state, "listings", number)
     tables["listings"] = [state_path]
 

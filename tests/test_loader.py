@@ -165,3 +165,13 @@ def test_load_laws_on_stored_tables(spark, sf_small):
     # A second load right after finds nothing pending.
     again = loader.load_batches(store, files, records)
     assert again.loaded == [] and store.read("listing_history").count() == history.count()
+
+
+def test_golden_sequence_on_the_chunked_path(spark, records):
+    from autotrail.operators import merge
+
+    store = _store(spark)
+    settings = merge.FoldSettings(hot_key_rows=2, chunk_rows=1, max_hot_keys=2)
+    loader.load_batches(store, _files(spark, [A, B, C, D]), records, settings=settings)
+    assert _state(store) == WANT_STATE
+    assert _history(store) == WANT_HISTORY
