@@ -78,7 +78,18 @@ def price_history_report(listings: DataFrame, history: DataFrame,
 
 
 def join_history(listings: DataFrame, history: DataFrame) -> DataFrame:
-    """Each listing with each of its history rows; listings without any keep one row."""
+    """Each listing with each of its history rows; listings without any keep one row.
+
+    Written as an inner join plus the listings that have no history, rather
+    than one left join: the inner join lets adaptive execution split a listing
+    with a very long history across tasks, which it cannot do for the
+    non-preserved side of an outer join.
+    """
     h = history.filter(F.col(KEY).isNotNull()).select(
         KEY, "history_id", "price", "mileage", "changed_at")
-    return listings.select(KEY).join(h, KEY, "left")
+    keys = listings.select(KEY)
+    matched = h.join(keys, KEY, "inner")
+    alone = (keys.join(h.select(KEY).distinct(), KEY, "left_anti")
+             .selectExpr(KEY, "CAST(NULL AS BIGINT) AS history_id", "CAST(NULL AS BIGINT) AS price",
+                         "CAST(NULL AS BIGINT) AS mileage", "CAST(NULL AS TIMESTAMP) AS changed_at"))
+    return matched.select(KEY, "history_id", "price", "mileage", "changed_at").unionByName(alone)
