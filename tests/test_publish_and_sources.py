@@ -121,3 +121,22 @@ def test_evolve_compact_integrity_purge(spark):
         store, ["listing_history", "listings"]).collect()}
     assert purged == {"listing_history": 0, "listings": 0}
     assert store.read("listings").schema == LISTINGS
+
+
+def test_archive_and_dead_letters(spark):
+    rows = [(1, 0, 1, "https://example.test/a", dt.datetime(2026, 4, 1, 23, 59), "<html>a</html>"),
+            (2, 0, 2, "https://example.test/b", dt.datetime(2026, 4, 2, 0, 1), None)]
+    result_pages = spark.createDataFrame(
+        rows, "page_id bigint, feed_pos int, page_num int, url string, fetched_at timestamp, html string")
+    folder = os.path.join(tempfile.mkdtemp(), "archive")
+    back = {r.page_id: (r.run_date, r.url, r.html) for r in pages.archive_pages(result_pages, folder).collect()}
+    assert back == {1: (dt.date(2026, 4, 1), "https://example.test/a", "<html>a</html>"),
+                    2: (dt.date(2026, 4, 2), "https://example.test/b", None)}
+    parts = {d for d in os.listdir(folder) if d.startswith("run_date=")}
+    assert parts == {"run_date=2026-04-01", "run_date=2026-04-02"}
+
+    dead = os.path.join(tempfile.mkdtemp(), "dead")
+    failed = result_pages.filter(F.col("html").isNull()).select(
+        "page_id", "url", "fetched_at", "html", F.lit("fetch_failed").alias("status"))
+    pages.quarantine_pages(failed, dead)
+    assert pages.quarantine_pages(failed, dead).count() == 2
