@@ -55,3 +55,19 @@ def test_fold_on_odd_tables(spark, data_root):
     if listings.groupBy(KEY).count().filter(F.col("count") > 1).count():
         pytest.skip("odd listings repeat keys")
     _check(spark, listings, records, merge.FoldSettings(hot_key_rows=20, chunk_rows=50))
+
+
+def test_hot_listing_is_split_into_bounded_chunks(spark, sf_small):
+    listings = spark.read.schema(LISTINGS).parquet(os.path.join(sf_small, "listings.parquet"))
+    records = spark.read.parquet(os.path.join(sf_small, "batch_records.parquet"))
+    settings = merge.FoldSettings(hot_key_rows=50, chunk_rows=10, max_hot_keys=2)
+    folded = merge.fold(listings, merge.payload(records), settings)
+    parts = (folded.filter(F.col("_hot"))
+             .groupBy(KEY, "_c_inc", "_c_file", "_c_part").count().collect())
+    assert parts, "no listing reached the hot threshold"
+    assert len({p[KEY] for p in parts}) <= 2
+    per_key = {}
+    for p in parts:
+        per_key.setdefault(p[KEY], []).append(p["count"])
+    for counts in per_key.values():
+        assert len(counts) > 1 and max(counts) <= 10
