@@ -52,31 +52,38 @@ def scan_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------
 
 def spec_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per regional spec; NULL is its own group."""
     return reports.spec_counts(_listings(spark, data_dir))
 
 
 def model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per model name, pooled across makes."""
     return reports.model_counts(_listings(spark, data_dir))
 
 
 def models_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL models offered under each make."""
     return reports.models_per_make(_listings(spark, data_dir))
 
 
 def count_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total number of listings in the stored state."""
     return reports.count_listings(_listings(spark, data_dir))
 
 
 def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model counts ranked by count, largest first, ties by model name."""
     return reports.rank_report(reports.model_counts(_listings(spark, data_dir)),
                                "model_count", "model")
 
 
 def price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with at least two history rows: price and mileage trails and price range."""
     return reports.price_history_report(_listings(spark, data_dir), _history(spark, data_dir))
 
 
 def join_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing with each of its history rows; listings without history keep one row."""
     return reports.join_history(_listings(spark, data_dir), _history(spark, data_dir))
 
 
@@ -91,72 +98,87 @@ def _fold_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch records that carry a listing key."""
     return merge.drop_keyless(_records(spark, data_dir)).select("batch_file", "pos", KEY)
 
 
 def coerce_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric and date fields of keyed batch records, typed as the state stores them."""
     typed = merge.coerce_payload(merge.drop_keyless(_records(spark, data_dir)))
     return typed.select("batch_file", "pos", KEY, "year", "mileage", "price", "cylinders",
                         "createdAt", "added")
 
 
 def order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch time and load-order position of every batch record."""
     return merge.order_batches(_records(spark, data_dir))
 
 
 def match_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each keyed record's listing is already in the stored state."""
     keyed = merge.drop_keyless(_records(spark, data_dir)).select("batch_file", "pos", KEY)
     return merge.match_existing(keyed, _listings(spark, data_dir))
 
 
 def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of a listing after each of its records: latest non-NULL value per column."""
     return merge.carry_forward(_fold_all(spark, data_dir))
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns each keyed record changes in the state just before it."""
     return merge.changed_columns(_fold_all(spark, data_dir))
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch record labelled new, updated, unchanged or skipped."""
     return merge.classify_changes(_records(spark, data_dir), _fold_all(spark, data_dir))
 
 
 def merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All batch records merged into the stored state; NULL never overwrites."""
     return merge.merge_listings(_listings(spark, data_dir), _fold_all(spark, data_dir))
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and mileage history rows the merge writes."""
     return merge.build_history(_fold_all(spark, data_dir)).drop("_tsk")
 
 
 def assign_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the new history rows, after the stored ones in load order."""
     rows = merge.build_history(_fold_all(spark, data_dir))
     return merge.assign_history_ids(rows, stored_history=_history(spark, data_dir)).select(
         "batch_file", "pos", "history_id")
 
 
 def listing_id_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing id recovered from each record's detail page URL."""
     return _records(spark, data_dir).select("batch_file", "pos",
                                             listing_id("detailPageUrl").alias("url_id"))
 
 
 def explode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of each listing's badges, extras and technical features."""
     return features.explode_features(_records(spark, data_dir))
 
 
 # -- inbox and loads ---------------------------------------------------------
 
 def batch_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch time of each inbox file, read from its name."""
     return _t(spark, data_dir, "batch_files").select(
         "batch_file", batch_time("batch_file").alias("batch_ts"))
 
 
 def batch_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name a collection run gives its batch file, from time and record count."""
     files = _t(spark, data_dir, "batch_files").filter(F.col("readable"))
     return batch_io.batch_names(files, _records(spark, data_dir))
 
 
 def consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inbox file marked loaded, unreadable or pending."""
     return loader.inbox_status(_t(spark, data_dir, "batch_files"),
                                _t(spark, data_dir, "load_ledger"))
 
@@ -181,22 +203,27 @@ def _loaded_store(spark: SparkSession, data_dir: str, **kwargs) -> TableStore:
 
 
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored state after loading the pending inbox files."""
     return _loaded_store(spark, data_dir).read("listings")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded file: new, updated, unchanged and skipped records."""
     return _loaded_store(spark, data_dir).read("load_summary")
 
 
 def history_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole price and mileage history after loading the inbox."""
     return _loaded_store(spark, data_dir).read("listing_history")
 
 
 def ledger_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of loaded files after loading the inbox."""
     return _loaded_store(spark, data_dir).read("load_ledger")
 
 
 def price_history_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price-history report over the state and history after a load."""
     store = _loaded_store(spark, data_dir)
     return reports.price_history_report(store.read("listings"), store.read("listing_history"))
 
@@ -234,12 +261,14 @@ def apply_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- publication ---------------------------------------------------------------
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A JSON document per listing with ISO dates and explicit nulls, written and read back."""
     path = work_folder(spark, "snapshot")
     exports.write_snapshot(_listings(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
 def export_listings_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON export (epoch ms, 1/0, explicit nulls, enveloped files) read back."""
     path = work_folder(spark, "export")
     listings = _listings(spark, data_dir)
     exports.export_json(listings, path)
@@ -261,11 +290,13 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty versions of history then state, with their row counts afterwards."""
     store = new_store(spark, data_dir, "purge")
     return maintenance.purge_tables(store, ["listing_history", "listings"])
 
 
 def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, file count and size of each stored table, largest first."""
     names = ["search_feeds", "result_pages", "batch_files", "batch_records", "listings",
              "listing_history", "load_ledger"]
     return maintenance.storage_report(
@@ -273,22 +304,26 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that break the stored tables' rules."""
     return maintenance.check_integrity(_listings(spark, data_dir), _history(spark, data_dir))
 
 
 # -- collection ----------------------------------------------------------------
 
 def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL of every search-result page a collection run fetches."""
     return _page_frontier(_t(spark, data_dir, "search_feeds"))
 
 
 def write_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's records written with batch time and position, and the run manifest."""
     files = _t(spark, data_dir, "batch_files").filter(F.col("readable"))
     path = work_folder(spark, "batches")
     return batch_io.write_batch(files, _records(spark, data_dir), path)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pages archived by UTC fetch date and read back."""
     path = work_folder(spark, "archive")
     return page_io.archive_pages(_t(spark, data_dir, "result_pages"), path)
 
@@ -305,43 +340,53 @@ def _classified(spark: SparkSession, data_dir: str, keep_html: bool = False) ->
 
 
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embedded page-state text of each fetched page and whether it is JSON."""
     return extract.page_state(extract.parse_pages(_pages(spark, data_dir)))
 
 
 def select_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of each page's fulfilled listings action."""
     return extract.select_hits(_classified(spark, data_dir))
 
 
 def dedupe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hit per page and uuid, the last one."""
     return extract.dedupe_hits(_classified(spark, data_dir))
 
 
 def pivot_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit's detail labels as named columns."""
     return extract.pivot_details(extract.deduped_hits(_classified(spark, data_dir)))
 
 
 def hit_times_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit's epoch-second times as UTC ISO text."""
     return extract.hit_times(extract.deduped_hits(_classified(spark, data_dir)))
 
 
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields of every listing card."""
     return extract.cards(extract.parse_pages(_pages(spark, data_dir)))
 
 
 def card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's year and kilometre text as integers."""
     return extract.card_numbers(extract.cards(extract.parse_pages(_pages(spark, data_dir))))
 
 
 def absolute_detail_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's link as an absolute detail page URL."""
     return extract.absolute_detail_url(
         extract.cards(extract.parse_pages(_pages(spark, data_dir))))
 
 
 def join_cards_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card with the position of its page's hit of the same id."""
     return extract.join_cards_hits(_classified(spark, data_dir))
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched page labelled usable or by its failure kind."""
     return _classified(spark, data_dir).select("page_id", "status")
 
 
@@ -355,10 +400,12 @@ def _classified_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of usable pages in feed, page and card order, repeats kept."""
     return extract.union_feeds(_classified_once(spark, data_dir))
 
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, good and failed pages, and failed URLs of one collection pass."""
     return extract.extraction_summary(_classified(spark, data_dir))
 
 
@@ -368,5 +415,6 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed pages appended to a dead-letter table, read back."""
     failed = extract.failed_pages(_classified(spark, data_dir, keep_html=True))
     return page_io.quarantine_pages(failed, work_folder(spark, "dead-letter"))
