@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from autotrail.llm.line_dedup import LineDedupSettings, drop_shared_lines
 from autotrail.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from autotrail.llm.packing import pack_documents
 from autotrail.session import read_table
 
 
+def lines_without_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take lines found in 10 or more documents out of every document; digest what stays."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (drop_shared_lines(documents, LineDedupSettings(min_docs=10))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")))
+
+
+def word_tokenizer() -> str:
+    """Definition of the packing tokenizer, from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    return (pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85 % of their word shingles; one of each group is kept."""
     documents = read_table(spark, data_dir, "documents")
