@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 from autotrail.llm.line_dedup import LineDedupSettings, drop_shared_lines
 from autotrail.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from autotrail.llm.packing import pack_documents
+from autotrail.llm.quality import QualitySettings, is_held_out, score_quality, train_quality_model
 from autotrail.session import read_table
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with a model trained on the labelled ones that aren't held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels"))
+    return (score_quality(documents, model)
+            .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                    (F.col("score") >= QualitySettings().least_score).cast("int").alias("predicted")))
+
+
 def lines_without_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take lines found in 10 or more documents out of every document; digest what stays."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
