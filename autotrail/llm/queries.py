@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autotrail.llm import personal_data, secrets
 from autotrail.llm.line_dedup import LineDedupSettings, drop_shared_lines
 from autotrail.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from autotrail.llm.packing import pack_documents
 from autotrail.llm.quality import QualitySettings, is_held_out, score_quality, train_quality_model
+from autotrail.llm.spans import span_list
 from autotrail.session import read_table
 
 
@@ -24,6 +26,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("score") >= QualitySettings().least_score).cast("int").alias("predicted")))
 
 
+def _span_columns(certain: list[str]) -> list[Column]:
+    """Counts and a digest of the certain kinds, and the text form of all ``spans``."""
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in certain]
+    digest = F.sha2(span_list(F.filter("spans", lambda s: s["kind"].isin(certain))), 256)
+    return [*counts, digest.alias("base_sha256"), span_list(F.col("spans")).alias("spans")]
+
+
+def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers and other personal data in every document."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (personal_data.find_personal_data(documents, keep_text=False)
+            .select("doc_id", *_span_columns(personal_data.CERTAIN)))
+
+
+def documents_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passwords, access keys and other secrets in every document."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return secrets.find_secrets(documents).select("doc_id", *_span_columns(secrets.CERTAIN))
+
+
 def lines_without_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take lines found in 10 or more documents out of every document; digest what stays."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
