@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from autotrail.llm.spans import masked, run_start, with_matches
 from autotrail.llm.tables import staged
 from autotrail.llm.weak_labels import Pattern, posteriors, train_classifier
 
+_DIGITS = tuple("0123456789")
 _LOCAL = "A-Za-z0-9._%+-"
 _PART = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -45,8 +48,13 @@ def _is_card(hit: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """``shape``, ``known`` and ``cue`` are what the labelers look for, ``against`` speaks against a span."""
+    """``shape``, ``known`` and ``cue`` are what the labelers look for, ``against`` speaks against a span.
 
+    A text without any character sequence in ``needs`` can't hold the pattern;
+    a plain search for these is much faster than trying the pattern.
+    """
+
+    needs: tuple[str, ...]
     pattern: str
     shape: str
     known: str
@@ -61,24 +69,24 @@ _MAIL_CUE = r"(?i)\b(e-?mail|mail|contact|write|reach|address)\b"
 _TOP_DOMAINS = "(?i)(com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|ae|us|ca|au|in|jp|ch|at|nl)$"
 
 KINDS: dict[str, Kind] = {
-    "email": Kind(rf"{run_start(_LOCAL)}[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": Kind(("@",), rf"{run_start(_LOCAL)}[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
                   r"^[A-Za-z0-9]\S*@[^.]\S*\.[A-Za-z]{2,}$", _TOP_DOMAINS, _MAIL_CUE, certain=True),
-    "ip": Kind(rf"{run_start('0-9')}[0-9]++(?:\.[0-9]++){{3}}+", rf"^{_PART}(\.{_PART}){{3}}$",
+    "ip": Kind(_DIGITS, rf"{run_start('0-9')}[0-9]++(?:\.[0-9]++){{3}}+", rf"^{_PART}(\.{_PART}){{3}}$",
                r"^(10|127|172|192)\.", r"(?i)\b(ip|host|server|address|from|login)\b",
                valid=lambda hit: hit.rlike(rf"^0*{_PART}(?:\.0*{_PART}){{3}}$"), certain=True),
-    "card": Kind(r"[0-9](?:[\x20-]?[0-9])++", r"^([0-9]{13,19}|[0-9]{4}([ -][0-9]{4}){3})$", r"^(4|5[1-5]|3[47]|6)",
+    "card": Kind(_DIGITS, r"[0-9](?:[\x20-]?[0-9])++", r"^([0-9]{13,19}|[0-9]{4}([ -][0-9]{4}){3})$", r"^(4|5[1-5]|3[47]|6)",
                  r"(?i)\b(card|visa|mastercard|amex|payment|credit|debit)\b", valid=_is_card, certain=True),
-    "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", r"^\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?([ .-]?[0-9]{2,4}){2,4}$",
+    "phone": Kind(("+",), r"\+[0-9][\x20().0-9-]+[0-9]", r"^\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?([ .-]?[0-9]{2,4}){2,4}$",
                   r"^\+(1|20|27|3[0-9]|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58]|971)", _PHONE_CUE,
                   valid=lambda hit: F.length(_digits(hit)).between(9, 15), certain=True),
-    "local_phone": Kind(r"(?<![0-9+().-]|[0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
+    "local_phone": Kind(_DIGITS, r"(?<![0-9+().-]|[0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
                         r"^(\([2-9][0-9]{2}\) |[2-9][0-9]{2}-)[2-9][0-9]{2}-[0-9]{4}$", r"^\(?(2|3|4|5|6|7|8|9)[0-9]{2}\)? ?.?555",
                         _PHONE_CUE),
-    "hidden_email": Kind(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,64}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{2,24}){1,4}",
+    "hidden_email": Kind(("at]", "at)"), r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{2,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,64}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{2,24}){1,4}",
                          r"^[A-Za-z]", _TOP_DOMAINS, _MAIL_CUE),
-    "national_id": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
+    "national_id": Kind(_DIGITS, r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
                         r"^[0-7]", r"(?i)\b(ssn|social security|national id|identity|id number)\b"),
-    "person": Kind(r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]{1,30}(?: [A-Z][a-z]{1,30})?\b", r" [A-Z][a-z]+ [A-Z][a-z]+$",
+    "person": Kind(("Mr", "Ms", "Dr", "Prof"), r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]{1,30}(?: [A-Z][a-z]{1,30})?\b", r" [A-Z][a-z]+ [A-Z][a-z]+$",
                    r" (Anna|David|James|John|Maria|Mary|Michael|Mohammed|Peter|Sarah|Thomas)\b",
                    r"(?i)\b(name|contact|dear|signed|by|from|regards)\b"),
 }
@@ -103,7 +111,9 @@ def _candidate(name: str, kind: Kind) -> Callable[[Column], Column]:
 def with_candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``candidates``: valid spans of every kind, in the order of ``KINDS``, then by start."""
     columns = {name: f"_{name}" for name in KINDS}
-    docs = with_matches(docs.drop("candidates"), {columns[n]: k.pattern for n, k in KINDS.items()})
+    has = lambda needs: F.col("text").rlike("[0-9]") if needs is _DIGITS else reduce(or_, map(F.col("text").contains, needs))
+    docs = with_matches(docs.drop("candidates"), {columns[n]: k.pattern for n, k in KINDS.items()},
+                        {columns[n]: has(k.needs) for n, k in KINDS.items()})
     lists = []
     for name, kind in KINDS.items():
         own = F.col(columns[name])

@@ -42,7 +42,7 @@ RULES: dict[str, Rule] = {
     "assign": Rule(_ASSIGN + _VALUE + "++", certain=True,
                    valid=lambda hit: F.length(F.regexp_replace(hit, "^" + _ASSIGN, "")) >= 6),
     "access": Rule("AKIA[A-Z0-9]++", valid=_at_least(20), certain=True),
-    "hex": Rule("[0-9a-f]++", valid=_at_least(24), certain=True),
+    "hex": Rule("[0-9a-f]{24,}+", start=run_start("0-9a-f"), certain=True),
     "private_key": Rule("-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"),
     "code_host": Rule("gh[opsu]_[A-Za-z0-9]{36,}+"),
     "chat": Rule("xox[abprs]-[A-Za-z0-9-]{10,}+"),
