@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from autotrail.llm import personal_data, secrets
 from autotrail.llm.line_dedup import LineDedupSettings, drop_shared_lines
 from autotrail.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from autotrail.llm.nearest import nearest_neighbours
 from autotrail.llm.packing import pack_documents
 from autotrail.llm.quality import QualitySettings, is_held_out, score_quality, train_quality_model
 from autotrail.llm.spans import span_list
+from autotrail.llm.top_products import top_products
 from autotrail.session import read_table
 
 
@@ -68,3 +70,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85 % of their word shingles; one of each group is kept."""
     documents = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(documents, NearDuplicateSettings(percent=85))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest integer inner product, for every twentieth one."""
+    return top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 embeddings nearest by cosine, for every fiftieth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
