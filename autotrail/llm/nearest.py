@@ -92,18 +92,21 @@ def nearest_neighbours(table: DataFrame, is_query: Column, settings: NearestSett
     # One row for each length and curve: bounds of the ranges, and how many blocks a range needs.
     placed = keyed.select("*", F.posexplode("keys").alias("curve", "key")).drop("keys")
     cuts = F.array(*[F.lit(i / s.ranges) for i in range(1, s.ranges)])
+    # A small table has fewer ranges, so that each still holds enough neighbours.
+    parts = F.greatest(F.lit(2), F.least(F.lit(s.ranges), F.floor(F.count("*") / (20 * s.neighbours)))).cast("int")
     bounds = (placed.groupBy("length", "curve")
-              .agg(F.percentile_approx("key", cuts, F.lit(10_000)).alias("bounds"),
-                   F.ceil(F.count("*") / (s.ranges * s.block_vectors)).cast("int").alias("blocks"),
-                   F.ceil(3 * F.count_if(is_query) / (s.ranges * s.block_queries)).cast("int").alias("query_blocks")))
+              .agg(F.percentile_approx("key", cuts, F.lit(10_000)).alias("bounds"), parts.alias("parts"),
+                   F.ceil(F.count("*") / parts / s.block_vectors).cast("int").alias("blocks"),
+                   F.ceil(3 * F.count_if(is_query) / parts / s.block_queries).cast("int").alias("query_blocks")))
+    place = F.size(F.filter("bounds", lambda b: b < F.col("key")))
     placed = (placed.join(bounds, ["length", "curve"])
-              .withColumn("range", F.size(F.filter("bounds", lambda b: b < F.col("key")))))
+              .withColumn("range", F.floor(place * F.col("parts") / s.ranges).cast("int")))
     group = ["length", "curve", "range", "block", "query_block"]
     own_block = lambda blocks: F.expr(f"cast(pmod(xxhash64(vec_id), greatest({blocks}, 1)) as int)")
     every_block = lambda blocks: F.explode(F.expr(f"sequence(0, greatest({blocks}, 1) - 1)"))
     vectors = placed.withColumn("block", own_block("blocks")).withColumn("query_block", every_block("query_blocks"))
     queries = (placed.where(is_query).withColumn("query_block", own_block("query_blocks"))
-               .withColumn("range", F.explode(F.expr(f"sequence(greatest(range - 1, 0), least(range + 1, {s.ranges - 1}))")))
+               .withColumn("range", F.explode(F.expr("sequence(greatest(range - 1, 0), least(range + 1, parts - 1))")))
                .withColumn("block", every_block("blocks")))
     met = compared(vectors.select(*group, "vec_id", "vector"), queries.select(*group, "vec_id", "vector"), group,
                    _closest(s.neighbours), "query_id long, vec_id long, score double")

@@ -13,6 +13,7 @@ from autotrail.llm.line_dedup import LineDedupSettings, drop_shared_lines
 from autotrail.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from autotrail.llm.nearest import nearest_neighbours
 from autotrail.llm.packing import pack_documents
+from autotrail.llm.pieces import decode_pieces, encode_pieces, piece_model
 from autotrail.llm.quality import QualitySettings, is_held_out, score_quality, train_quality_model
 from autotrail.llm.spans import span_list
 from autotrail.llm.top_products import top_products
@@ -66,6 +67,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = piece_model(documents, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return (decode_pieces(encode_pieces(documents, model), model)
+            .select("doc_id", "ids", F.size("ids").alias("n_ids"),
+                    (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85 % of their word shingles; one of each group is kept."""
     documents = read_table(spark, data_dir, "documents")
