@@ -17,7 +17,8 @@ from autotrail.llm.pieces import decode_pieces, encode_pieces, piece_model
 from autotrail.llm.quality import QualitySettings, is_held_out, score_quality, train_quality_model
 from autotrail.llm.spans import span_list
 from autotrail.llm.top_products import top_products
-from autotrail.session import read_table
+from autotrail.llm.web_archive import index_captures, read_pages, write_archive
+from autotrail.session import read_table, work_folder
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,11 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 embeddings nearest by cosine, for every fiftieth one."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to WARC files, index them, and read every page's record back."""
+    pages = read_table(spark, data_dir, "pages")
+    folder = work_folder(spark, "archive")
+    index = index_captures(write_archive(pages, f"{folder}/warc"), f"{folder}/index")
+    return read_pages(pages, index, payloads=False).drop("payload")
