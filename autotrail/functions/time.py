@@ -29,8 +29,9 @@ def epoch_to_iso(seconds: Column | str) -> Column:
 
 
 def iso_to_timestamp(text: Column | str) -> Column:
-    """ISO-8601 text as an instant; NULL, '' or unparseable text give NULL."""
-    return F.try_to_timestamp(F.nullif(_col(text), F.lit("")))
+    """ISO-8601 text as an instant; NULL, '' or text without a full, valid date give NULL."""
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(c))
 
 
 def timestamp_to_iso(ts: Column | str) -> Column:
@@ -48,7 +49,7 @@ def batch_timestamp(name: Column | str, whole_seconds: bool = False) -> Column:
     once per record.
     """
     n = _col(name)
-    shaped = n.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]")
+    shaped = n.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-5][0-9]-[0-9]")
 
     def part(start: int, length: int) -> Column:
         return F.substring(n, start, length).cast("int")

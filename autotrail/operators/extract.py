@@ -271,7 +271,7 @@ def extraction_summary(classified: DataFrame) -> DataFrame:
     """One row: cards on ok pages, good and failed pages, failed URLs by page id."""
     ok = F.col("status") == "ok"
     return classified.agg(
-        F.sum(F.size("_kept_cards")).cast("long").alias("records"),
+        F.coalesce(F.sum(F.size("_kept_cards")), F.lit(0)).cast("long").alias("records"),
         F.count_if(ok).alias("good_pages"),
         F.count_if(~ok).alias("failed_pages"),
         F.transform(F.array_sort(F.collect_list(F.when(~ok, F.struct("page_id", "url")))),

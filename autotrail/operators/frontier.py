@@ -11,8 +11,9 @@ def page_frontier(feeds: DataFrame) -> DataFrame:
 
     A feed URL that already has a query string gets ``&page=N``, others
     ``?page=N``. The range is generated per feed row, so no cross join is needed.
+    A range whose first page lies after its last has no pages.
     """
-    pages = feeds.select("feed_pos", "feed_url",
+    pages = feeds.where("first_page <= last_page").select("feed_pos", "feed_url",
                          F.explode(F.sequence("first_page", "last_page")).alias("page_num"))
     sep = F.when(F.col("feed_url").contains("?"), F.lit("&page=")).otherwise(F.lit("?page="))
     return pages.select(

@@ -13,6 +13,7 @@ expressions.
 from __future__ import annotations
 
 import json
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,6 +30,13 @@ CLOSES_P = frozenset(
 HEAD_ONLY = frozenset("base basefont bgsound link meta noframes script style template title "
                       "noscript html head".split())
 
+# Elements that an end tag of something outside them can't close.
+SCOPES = frozenset("applet caption html marquee object table td template th".split())
+OWN_SCOPES = {"li": frozenset({"ol", "ul"}), "p": frozenset({"button"})}
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+
+LONE_SURROGATES = re.compile("[\ud800-\udfff]")
+
 CARD_PREFIX = "listing-"
 STATE_ID = "__NEXT_DATA__"
 
@@ -71,10 +79,14 @@ class _TreeBuilder(HTMLParser):
         self.order: list[Node] = []
 
     def _close(self, tag: str) -> bool:
+        """Close the nearest open ``tag``, unless an element that bounds its scope comes first."""
+        bounds = SCOPES | OWN_SCOPES.get(tag, frozenset())
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return True
+            if self.stack[i].tag in bounds and tag not in TABLE_PARTS:
+                return False
         return False
 
     def handle_starttag(self, tag, attrs):
@@ -126,34 +138,28 @@ def load_json(text: str):
     return json.loads(text, parse_constant=_no_constants)
 
 
-def is_json(text: str) -> bool:
-    """True when ``text`` is one JSON document as a browser's JSON.parse reads it."""
-    try:
-        load_json(text)
-        return True
-    except (ValueError, RecursionError):
-        return False
-
-
 def _js_text(value) -> str | None:
     """A JSON scalar as the text a page script would see; objects stay JSON text."""
     if value is None:
         return None
     if isinstance(value, str):
-        return value
+        return LONE_SURROGATES.sub("\ufffd", value)
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, float) and value.is_integer():
         return str(int(value))
     if isinstance(value, (int, float)):
         return repr(value)
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return LONE_SURROGATES.sub("\ufffd", json.dumps(value, separators=(",", ":"), ensure_ascii=False))
 
 
 def _number(value) -> float | None:
     if isinstance(value, bool) or not isinstance(value, (int, float)):
         return None
-    return float(value)
+    try:
+        return float(value)
+    except OverflowError:
+        return None
 
 
 def _detail(value) -> dict:

@@ -42,13 +42,10 @@ class FoldSettings:
 
     ``hot_key_rows``: a key with at least this many records is folded in chunks.
     ``chunk_rows``: width of a chunk's position range inside one batch file.
-    ``max_hot_keys``: at most this many keys (the largest) are treated as hot,
-    which bounds the broadcast hot-key table.
     """
 
     hot_key_rows: int = 5_000
     chunk_rows: int = 20_000
-    max_hot_keys: int = 10_000
     whole_seconds: bool = False
 
 
@@ -146,13 +143,11 @@ def fold(listings: DataFrame, incoming: DataFrame,
     """
     rows = _fold_rows(listings, incoming)
 
-    # Hot keys: the largest record counts above the threshold, at most
-    # max_hot_keys of them, so the broadcast table has a fixed size bound.
+    # Spark chooses how to join the hot keys by the measured size of their table.
     hot = (incoming.groupBy(KEY).count()
            .filter(F.col("count") >= settings.hot_key_rows)
-           .orderBy(F.desc("count")).limit(settings.max_hot_keys)
            .select(KEY, F.lit(True).alias("_hot")))
-    rows = (rows.join(F.broadcast(hot), KEY, "left")
+    rows = (rows.join(hot, KEY, "left")
             .withColumn("_hot", F.coalesce("_hot", F.lit(False))))
 
     # Chunk of a row: constant for ordinary keys, (file, position range) for hot ones.

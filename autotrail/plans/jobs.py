@@ -10,7 +10,7 @@ session's shared checkpoint folder, never into the input folder.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,7 +238,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, first_run_files:
 
 
 def two_step_load(spark: SparkSession, data_dir: str,
-                  split_at: datetime = datetime(2026, 5, 15)) -> DataFrame:
+                  split_at: datetime = datetime(2026, 5, 15, tzinfo=timezone.utc)) -> DataFrame:
     """Two loads split by batch time give the state of one load."""
     store = new_store(spark, data_dir, "twostep")
     files, records = _t(spark, data_dir, "batch_files"), _records(spark, data_dir)
@@ -325,7 +325,8 @@ def write_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw pages archived by UTC fetch date and read back."""
     path = work_folder(spark, "archive")
-    return page_io.archive_pages(_t(spark, data_dir, "result_pages"), path)
+    return (page_io.archive_pages(_t(spark, data_dir, "result_pages"), path)
+            .select("page_id", "run_date", "url", "html"))
 
 
 

@@ -129,7 +129,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
     tables["listing_history"] = tables.get("listing_history", []) + [history_path]
     added = spark.read.schema(HISTORY).parquet(history_path).count()
 
-    when = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    when = loaded_at or datetime.now(timezone.utc)
     names = spark.createDataFrame([(n,) for n in plan.load], "batch_file string")
     ledger_rows = names.select("batch_file", F.lit(when).cast("timestamp").alias("loaded_at"))
     tables["load_ledger"] = tables.get("load_ledger", []) + [

@@ -89,8 +89,10 @@ class TableStore:
             except FileNotFoundError:
                 number = 0
         doc = json.dumps({"tables": tables, "notes": notes or {}})
-        (self.spark.createDataFrame([(number, doc)], _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self._log_dir()}/{number:010d}"))
+        # A crash here leaves a folder without a finished entry, which readers pass
+        # over; its name is never used again, so it can't block a later commit.
+        entry = f"{self._log_dir()}/{number:010d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([(number, doc)], _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(entry)
         return Version(number, tables, notes or {})
 
     # -- tables ------------------------------------------------------------

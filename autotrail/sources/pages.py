@@ -14,12 +14,14 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Write pages partitioned by UTC fetch date and read the archive back."""
+    """Add pages to the archive, partitioned by UTC fetch date, and return its whole content.
+
+    All columns are kept, so archived pages can be extracted like fetched ones.
+    """
     (pages.withColumn("run_date", F.to_date("fetched_at"))
-     .select("page_id", "url", "html", "run_date")
-     .write.mode("errorifexists").partitionBy("run_date").parquet(folder))
+     .write.mode("append").partitionBy("run_date").parquet(folder))
     back = pages.sparkSession.read.parquet(folder)
-    return back.select("page_id", F.col("run_date").cast("date").alias("run_date"), "url", "html")
+    return back.withColumn("run_date", F.col("run_date").cast("date"))
 
 
 def quarantine_pages(failed: DataFrame, folder: str) -> DataFrame:

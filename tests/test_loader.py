@@ -171,7 +171,7 @@ def test_golden_sequence_on_the_chunked_path(spark, records):
     from autotrail.operators import merge
 
     store = _store(spark)
-    settings = merge.FoldSettings(hot_key_rows=2, chunk_rows=1, max_hot_keys=2)
+    settings = merge.FoldSettings(hot_key_rows=2, chunk_rows=1)
     loader.load_batches(store, _files(spark, [A, B, C, D]), records, settings=settings)
     assert _state(store) == WANT_STATE
     assert _history(store) == WANT_HISTORY

@@ -36,7 +36,7 @@ def _check(spark, listings, records, settings):
 
 @pytest.mark.parametrize("settings", [
     merge.FoldSettings(),
-    merge.FoldSettings(hot_key_rows=5, chunk_rows=3, max_hot_keys=4),
+    merge.FoldSettings(hot_key_rows=5, chunk_rows=3),
 ])
 def test_fold_matches_sequential_fold(spark, sf_small, settings):
     listings = spark.read.schema(LISTINGS).parquet(os.path.join(sf_small, "listings.parquet"))
@@ -60,7 +60,7 @@ def test_fold_on_odd_tables(spark, data_root):
 def test_hot_listing_is_split_into_bounded_chunks(spark, sf_small):
     listings = spark.read.schema(LISTINGS).parquet(os.path.join(sf_small, "listings.parquet"))
     records = spark.read.parquet(os.path.join(sf_small, "batch_records.parquet"))
-    settings = merge.FoldSettings(hot_key_rows=50, chunk_rows=10, max_hot_keys=2)
+    settings = merge.FoldSettings(hot_key_rows=50, chunk_rows=10)
     folded = merge.fold(listings, merge.payload(records), settings)
     parts = (folded.filter(F.col("_hot"))
              .groupBy(KEY, "_c_inc", "_c_file", "_c_part").count().collect())

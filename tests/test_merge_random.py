@@ -57,7 +57,7 @@ def _inputs(spark, seed):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("settings", [merge.FoldSettings(),
-                                      merge.FoldSettings(hot_key_rows=3, chunk_rows=2, max_hot_keys=3)])
+                                      merge.FoldSettings(hot_key_rows=3, chunk_rows=2)])
 def test_random_fold_equals_sequential(spark, seed, settings):
     listings, records = _inputs(spark, seed)
     folded = merge.fold(listings, merge.payload(records), settings)
