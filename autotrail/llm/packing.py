@@ -13,12 +13,12 @@ no shuffle, and its memory doesn't depend on the size of the input.
 
 from __future__ import annotations
 
-from bisect import insort
+from array import array
+from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-import os
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,39 +42,53 @@ _DOCS_PER_STEP = 200
 _ID_BYTES = 4
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+class WordIds(dict):
+    """Little-endian 32-bit ids of each word, found when first asked for.
 
-    For tokenizers that drop white space and never merge across it. Splitting
-    at spaces and line feeds then gives the ids of the whole text.
+    For tokenizers that ignore case, drop white space, and always cut between a
+    letter and a comma or full stop; so most new words follow from a plainer one.
+    Words that may hold a special token are taken as they are.
     """
 
-    def __init__(self, definition: str, cached_words: int):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, definition: str, most: int):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._most = cached_words
-        self._ids: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list({word for doc in words for word in doc} - self._ids.keys())
-        if len(self._ids) + len(new) > self._most:
-            self._ids = {"": b""}
-            new = list({word for doc in words for word in doc if word})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._ids[word] = b"".join(i.to_bytes(_ID_BYTES, "little") for i in found.ids)
-        return [b"".join(map(self._ids.__getitem__, doc)) for doc in words]
+        self._most = most
+        self._before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self._most // 2:
+            # Words still in use come back from here; the others go next time.
+            self._before = dict(self)
+            self.clear()
+        ids = self._before.get(word)
+        if ids is None:
+            ids = self._find(word)
+        self[word] = ids
+        return ids
+
+    def _find(self, word: str) -> bytes:
+        plain = word.lower() if word.isascii() and "<" not in word else word
+        if plain[-1:] in (",", ".") and plain[-2:-1].isalpha() and "<" not in plain:
+            return self[plain[:-1]] + self[plain[-1]]
+        if plain != word:
+            return self[plain]
+        if word.isascii() and word.isalpha():
+            # Nothing to normalise or to cut: straight to the merges.
+            return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text: spaces and line feeds part words, whose ids don't depend on each other."""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, cached_words: int) -> WordEncoder:
-    """One encoder for all tasks of a worker process."""
-    return WordEncoder(definition, cached_words)
+def _word_ids(definition: str, cached_words: int) -> WordIds:
+    """One vocabulary for all tasks of a worker process."""
+    return WordIds(definition, cached_words)
 
 
 def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:
@@ -83,7 +97,8 @@ def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> list[
     ``lengths``: the distinct lengths in ascending order; longer ones are tried first.
     """
     reach, steps, mask = 1, [], (1 << (room + 1)) - 1
-    for length in reversed(lengths):
+    for at in range(bisect_right(lengths, room) - 1, -1, -1):
+        length = lengths[at]
         for _ in range(min(counts[length], room // length)):
             grown = (reach | reach << length) & mask
             if grown == reach:
@@ -160,14 +175,14 @@ def _powers_of_two(pieces: list[tuple]) -> Iterator[list[tuple]]:
         yield sequence
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, s: PackingSettings) -> Iterator[list[tuple]]:
+def _sequences(batches: Iterator[pa.RecordBatch], words: WordIds, s: PackingSettings) -> Iterator[list[tuple]]:
     pool, window = Pool(s.capacity), s.capacity * _ID_BYTES
     end = s.end_id.to_bytes(_ID_BYTES, "little")
     for batch in batches:
         for at in range(0, len(batch), _DOCS_PER_STEP):
             part = batch.slice(at, _DOCS_PER_STEP)
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                ids += end
+            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                ids = words.encode(text) + end
                 total, full = len(ids) // _ID_BYTES, len(ids) // window * window
                 for low in range(0, full, window):
                     yield [(doc_id, low // _ID_BYTES, ids[low:low + window], total)]
@@ -186,7 +201,7 @@ def _pack(definition, s: PackingSettings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in PIECES.split(", ")])
         number, rows = TaskContext.get().partitionId() << 40, []
-        for sequence in _sequences(batches, _encoder(definition.value, s.cached_words), s):
+        for sequence in _sequences(batches, _word_ids(definition.value, s.cached_words), s):
             offset = 0
             for doc_id, start, ids, total in sequence:
                 length = len(ids) // _ID_BYTES
@@ -205,7 +220,7 @@ def _pack(definition, s: PackingSettings):
 def pack_documents(docs: DataFrame, tokenizer: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """``docs(doc_id, text)`` to pieces of sequences, with columns ``PIECES``.
 
-    ``tokenizer``: definition (JSON text) of a tokenizer that ``WordEncoder``
+    ``tokenizer``: definition (JSON text) of a tokenizer that ``WordIds``
     can use. ``ids`` holds the piece's ids as little-endian 32-bit integers,
     ``start`` its place in the document of ``doc_tokens`` ids, ``offset`` its
     place in the sequence. Sequence ids are unique but not dense. A null or
