@@ -29,16 +29,18 @@ class PieceModel:
 
     scores: dict[str, tuple[int, float]]
     byte_ids: list[int]
-    cached_words: int = 300_000
+    cached_words: int = 600_000
     _longest: int = 0
     _follows: dict[tuple[str, str], bool] = field(default_factory=dict)
     _ids: dict[str, bytes] = field(default_factory=dict)
     _texts: dict[int, bytes] = field(default_factory=dict)
+    _codes: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self._longest = max(map(len, self.scores), default=1)
         self._texts = {i: piece.replace(MARK, " ").encode() for piece, (i, _) in self.scores.items()}
         self._texts |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
+        self._codes = {piece: i.to_bytes(_ID_BYTES, "little") for piece, (i, _) in self.scores.items()}
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -64,7 +66,7 @@ class PieceModel:
     def _may_follow(self, last: str, piece: str) -> bool:
         known = self._follows.get((last, piece))
         if known is None:
-            if len(self._follows) > 1_000_000:
+            if len(self._follows) > 300_000:
                 self._follows.clear()
             known = self._merged(last + piece) == ([last, piece] if last else [piece])
             self._follows[last, piece] = known
@@ -73,6 +75,7 @@ class PieceModel:
     def segment(self, words: Iterable[str]) -> dict[str, list[str]]:
         """Pieces of each distinct word; characters outside the vocabulary stand alone."""
         out, before, last = {}, "", [""]
+        scores, follows, longest = self.scores, self._follows, self._longest
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -81,11 +84,13 @@ class PieceModel:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if (piece in self.scores or start == end - 1) and self._may_follow(last[start], piece):
-                        last.append(piece)
-                        break
+                    if piece in scores or start == end - 1:
+                        fits = follows.get((last[start], piece))
+                        if fits or fits is None and self._may_follow(last[start], piece):
+                            last.append(piece)
+                            break
                 else:
                     raise ValueError(f"no segmentation of {word[:end]!r}")
             pieces, end = [], len(word)
@@ -95,19 +100,20 @@ class PieceModel:
             out[word], before = pieces[::-1], word
         return out
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        known = self.scores.get(piece)
-        return [known[0]] if known else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
+    def _code(self, piece: str) -> bytes:
+        """Ids of a piece; a character outside the vocabulary gives one for each of its bytes."""
+        return self._codes.get(piece) or b"".join(
+            self.byte_ids[b].to_bytes(_ID_BYTES, "little") for b in piece.encode("utf-8", "replace"))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each whole text; none for null and empty ones."""
         docs = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        new = {word for doc in docs for word in doc} - self._ids.keys()
+        words = set().union(*docs)
+        new = words - self._ids.keys()
         if len(self._ids) + len(new) > self.cached_words:
-            self._ids.clear()
-            new = {word for doc in docs for word in doc}
+            self._ids = {word: self._ids[word] for word in words - new}
         for word, pieces in self.segment(new).items():
-            self._ids[word] = b"".join(i.to_bytes(_ID_BYTES, "little") for p in pieces for i in self._piece_ids(p))
+            self._ids[word] = b"".join(map(self._code, pieces))
         return [b"".join(map(self._ids.__getitem__, doc)) for doc in docs]
 
     def decode(self, ids: Iterable[int]) -> str:
