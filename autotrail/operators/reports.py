@@ -93,3 +93,19 @@ def join_history(listings: DataFrame, history: DataFrame) -> DataFrame:
              .selectExpr(KEY, "CAST(NULL AS BIGINT) AS history_id", "CAST(NULL AS BIGINT) AS price",
                          "CAST(NULL AS BIGINT) AS mileage", "CAST(NULL AS TIMESTAMP) AS changed_at"))
     return matched.select(KEY, "history_id", "price", "mileage", "changed_at").unionByName(alone)
+
+
+def price_change_events(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per price change in the log: all ``history`` rows, then all ``updates``, by history id.
+
+    A price is compared with the listing's latest non-NULL price before it; the
+    first one is no event. ``percent_change`` is NULL after a price of 0.
+    """
+    columns = ["history_id", "listingId", "changed_at", "price"]
+    log = (history.select(*columns, F.lit(0).alias("part")).unionByName(updates.select(*columns, F.lit(1).alias("part")))
+           .where("listingId is not null and price is not null"))
+    before = F.lag("price").over(Window.partitionBy("listingId").orderBy("part", "history_id"))
+    change = F.col("price") - F.col("previous_price")
+    return (log.withColumn("previous_price", before).where("price <> previous_price")
+            .select("history_id", "listingId", "changed_at", "previous_price", "price", change.alias("price_change"),
+                    F.try_divide(100.0 * change, F.col("previous_price").cast("double")).alias("percent_change")))

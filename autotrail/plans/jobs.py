@@ -77,6 +77,11 @@ def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                "model_count", "model")
 
 
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change in the history log, with old and new price, for price-drop alerts."""
+    return reports.price_change_events(_t(spark, data_dir, "listing_history"), _t(spark, data_dir, "history_updates"))
+
+
 def price_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with at least two history rows: price and mileage trails and price range."""
     return reports.price_history_report(_listings(spark, data_dir), _history(spark, data_dir))
