@@ -9,12 +9,13 @@ the latest non-NULL value, so NULL never overwrites. A record is
 * ``updated`` when some value is non-NULL and differs from the state before it,
 * ``unchanged`` otherwise, and ``skipped`` when it has no key.
 
-The set-based form is a window per key ordered by load order. Ordinary keys
+The set-based form is a window per key ordered by load order. Only stored rows
+whose key has a record take part; the others are passed through. Ordinary keys
 are folded in one window partition. A hot key (one sponsored listing can hold
-a large share of all records) is split into ordered chunks of file and
-position range: each chunk is folded on its own, the chunk's final state is
-summarised, and a second, much smaller window carries the state of earlier
-chunks into later ones. No task ever holds a hot key's whole group.
+a large share of all records) is split into chunks of consecutive records,
+across files: each chunk is folded on its own, its final state is summarised,
+and a second, much smaller window carries the state of earlier chunks into
+later ones. No task ever holds a hot key's whole group.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from autotrail.functions.text import leading_int
 from autotrail.functions.time import batch_timestamp, iso_to_timestamp
 from autotrail.operators.ordering import global_position
 from autotrail.schema import ATTRIBUTES, KEY, LISTINGS_COLUMNS, TRACKED
+from autotrail.session import written
 
 # Sort key of rows that have no parseable batch time: after every real time.
 _NO_TIME = 2**62
@@ -41,13 +43,18 @@ class FoldSettings:
     """Skew handling of the fold.
 
     ``hot_key_rows``: a key with at least this many records is folded in chunks.
-    ``chunk_rows``: width of a chunk's position range inside one batch file.
+    ``chunk_rows``: records of a hot key folded together at most.
     """
 
     hot_key_rows: int = 5_000
     chunk_rows: int = 20_000
     whole_seconds: bool = False
 
+    @property
+    def range_rows(self) -> int:
+        """Width of the position ranges that make up chunks: half a chunk, as the last may overhang."""
+        return max(1, self.chunk_rows // 2)
+
 
 DEFAULT_FOLD = FoldSettings()
 
@@ -86,11 +93,14 @@ def payload(records: DataFrame) -> DataFrame:
 
 
 def match_existing(keyed: DataFrame, listings: DataFrame) -> DataFrame:
-    """Flag each keyed record whose exact key the stored state holds."""
-    stored = listings.select(F.col(KEY).alias("_stored_key")).distinct()
-    return (keyed.join(stored, keyed[KEY] == stored["_stored_key"], "left")
-            .withColumn("is_stored", F.col("_stored_key").isNotNull())
-            .drop("_stored_key"))
+    """Flag each keyed record whose exact key the stored state holds.
+
+    Semi and anti joins, unlike an aggregated side, let Spark split a listing
+    with very many records.
+    """
+    stored = listings.select(KEY)
+    return (keyed.join(stored, KEY, "left_semi").withColumn("is_stored", F.lit(True))
+            .unionByName(keyed.join(stored, KEY, "left_anti").withColumn("is_stored", F.lit(False))))
 
 
 def _fold_rows(listings: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -113,13 +123,34 @@ def _with_times(rows: DataFrame, whole_seconds: bool = False) -> DataFrame:
         .otherwise(F.coalesce(F.unix_micros("batch_ts"), F.lit(_NO_TIME))))
 
 
-_CHUNK_COLS = ["_c_inc", "_c_file", "_c_part"]
 _ORDER_SQL = "_inc, _tsk, batch_file, pos"
-_PART_SQL = f"PARTITION BY {KEY}, {', '.join(_CHUNK_COLS)} ORDER BY {_ORDER_SQL}"
+_PART_SQL = f"PARTITION BY {KEY}, _chunk ORDER BY {_ORDER_SQL}"
 _BEFORE_SQL = f"({_PART_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _WHOLE_SQL = f"({_PART_SQL} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-_CHUNK_ORDER_SQL = (f"(PARTITION BY {KEY} ORDER BY _c_inc, _c_tsk, _c_file, _c_part "
-                    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+_CHUNK_ORDER_SQL = f"(PARTITION BY {KEY} ORDER BY _chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_DAY_MICROS = 86_400_000_000
+
+
+def hot_chunks(incoming: DataFrame, settings: FoldSettings = DEFAULT_FOLD) -> DataFrame:
+    """The chunk of each file and position range of the hot keys, plus chunk 0 for their stored rows.
+
+    Records are counted per range, and ranges are added up in load order, first
+    by day and then within each day, until they fill a chunk.
+    """
+    part = F.floor(F.col("pos") / settings.range_rows).cast("long")
+    hot = (incoming.groupBy(KEY).count().where(F.col("count") >= settings.hot_key_rows).select(KEY))
+    ranges = (incoming.join(hot, KEY, "left_semi").groupBy(KEY, "batch_file", part.alias("_part"))
+              .agg(F.count("*").alias("_n"), F.lit(1).alias("_inc")))
+    ranges = _with_times(ranges, settings.whole_seconds).withColumn("_day", F.floor(F.col("_tsk") / _DAY_MICROS))
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    days = ranges.groupBy(KEY, "_day").agg(F.sum("_n").alias("_n")).selectExpr(
+        KEY, "_day", f"coalesce(sum(_n) OVER (PARTITION BY {KEY} ORDER BY _day {before}), 0) AS _start")
+    chunks = ranges.join(days, [KEY, "_day"]).selectExpr(
+        KEY, "batch_file", "_part",
+        f"CAST(floor((_start + coalesce(sum(_n) OVER (PARTITION BY {KEY}, _day ORDER BY _tsk, batch_file, _part "
+        f"{before}), 0)) / {settings.range_rows}) AS BIGINT) AS _chunk")
+    return chunks.unionByName(hot.selectExpr(
+        KEY, "'' AS batch_file", "CAST(-1 AS BIGINT) AS _part", "CAST(0 AS BIGINT) AS _chunk"))
 
 
 def fold(listings: DataFrame, incoming: DataFrame,
@@ -134,55 +165,49 @@ def fold(listings: DataFrame, incoming: DataFrame,
     ``_tracked``, ``action``, ``_lu`` (the last_updated it sets, if any),
     ``_hot``, ``_last_in_part`` and ``_part_lu`` (used by :func:`merged_state`).
 
-    The fold is one window, partitioned by key and chunk, after one shuffle
-    on the same columns. For a hot key, the state carried into each chunk from
-    earlier chunks comes from a per-chunk summary of the hot rows (last
-    non-NULL value per attribute) and a window over the chunks of one key,
-    joined to the rows after the fold window. The wide projections are
-    written as SQL expressions, which keeps plan construction cheap.
+    Stored rows without a record have no row here. The fold is one window,
+    partitioned by key and chunk, after one shuffle on the same columns. For a
+    hot key, the state carried into each chunk from earlier chunks comes from a
+    per-chunk summary of the hot rows (last non-NULL value per attribute) and a
+    window over the chunks of one key, joined to the rows after the fold window.
+    The wide projections are written as SQL expressions, which keeps plan
+    construction cheap.
     """
-    rows = _fold_rows(listings, incoming)
-
-    # Spark chooses how to join the hot keys by the measured size of their table.
-    hot = (incoming.groupBy(KEY).count()
-           .filter(F.col("count") >= settings.hot_key_rows)
-           .select(KEY, F.lit(True).alias("_hot")))
-    rows = (rows.join(hot, KEY, "left")
-            .withColumn("_hot", F.coalesce("_hot", F.lit(False))))
+    touched = listings.join(incoming.select(KEY), KEY, "left_semi")
+    rows = _fold_rows(touched, incoming).withColumn(
+        "_part", F.when(F.col("_inc") == 0, F.lit(-1)).otherwise(F.floor(F.col("pos") / settings.range_rows))
+        .cast("long"))
 
-    # Chunk of a row: constant for ordinary keys, (file, position range) for hot ones.
-    rows = rows.selectExpr(
-        "*", "CASE WHEN _hot THEN _inc ELSE 0 END AS _c_inc",
-        "CASE WHEN _hot THEN batch_file ELSE '' END AS _c_file",
-        f"CASE WHEN _hot THEN CAST(floor(pos / {int(settings.chunk_rows)}) AS BIGINT) "
-        "ELSE CAST(0 AS BIGINT) END AS _c_part")
+    # Written first: Spark then knows its size, and joins a small one without moving the rows.
+    chunks = written(hot_chunks(incoming, settings), "hot-chunks")
+    rows = (rows.join(chunks, [KEY, "batch_file", "_part"], "left").drop("_part")
+            .withColumn("_hot", F.col("_chunk").isNotNull())
+            .withColumn("_chunk", F.coalesce("_chunk", F.lit(0).cast("long"))))
 
     # Shuffle once on key and chunk; batch times are derived after the shuffle,
     # in parallel.
-    rows = _with_times(rows.repartition(KEY, *_CHUNK_COLS), settings.whole_seconds)
+    rows = _with_times(rows.repartition(KEY, "_chunk"), settings.whole_seconds)
 
     # State carried into each hot chunk: last non-NULL value per attribute of
-    # every earlier chunk of the key. The summary reads the shuffled rows and
-    # has one row per hot chunk; the carry window runs over those rows only.
+    # every earlier chunk of the key. The summary has one row per hot chunk; the
+    # carry window runs over those rows only.
     order = "struct(_inc, _tsk, batch_file, pos)"
-    summary = (rows.filter(F.col("_hot")).groupBy(KEY, *_CHUNK_COLS).agg(
-        F.expr("min(_tsk) AS _c_tsk"),
+    summary = (rows.filter(F.col("_hot")).groupBy(KEY, "_chunk").agg(
         *[F.expr(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN {order} END) AS _last_{c}")
           for c in ATTRIBUTES]))
     carry = summary.selectExpr(
-        KEY, *_CHUNK_COLS,
-        f"CAST(row_number() OVER (PARTITION BY {KEY} ORDER BY _c_inc, _c_tsk, _c_file, _c_part)"
-        " - 1 AS BIGINT) AS _chunks_before",
+        KEY, "_chunk",
+        f"CAST(row_number() OVER (PARTITION BY {KEY} ORDER BY _chunk) - 1 AS BIGINT) AS _chunks_before",
         *[f"last(_last_{c}, true) OVER {_CHUNK_ORDER_SQL} AS _carry_{c}" for c in ATTRIBUTES])
     base = ["_inc", "_tsk", "batch_file", "pos", "batch_ts", KEY, "_stored_lu", "_hot",
-            *_CHUNK_COLS, *ATTRIBUTES]
+            "_chunk", *ATTRIBUTES]
     rows = rows.selectExpr(
         *base,
         f"row_number() OVER ({_PART_SQL}) AS _rn",
         f"lead(1) OVER ({_PART_SQL}) IS NULL AS _last_in_part",
         *[f"last({c}, true) OVER {_BEFORE_SQL} AS _within_{c}" for c in ATTRIBUTES])
     # The carry joins after the window, so the sorted and buffered rows stay narrow.
-    rows = rows.join(carry, [KEY, *_CHUNK_COLS], "left").selectExpr(
+    rows = rows.join(carry, [KEY, "_chunk"], "left").selectExpr(
         *base, "_rn", "_last_in_part", "coalesce(_chunks_before, 0) AS _chunks_before",
         *[f"coalesce(_within_{c}, _carry_{c}) AS _prev_{c}" for c in ATTRIBUTES])
 
@@ -190,12 +215,12 @@ def fold(listings: DataFrame, incoming: DataFrame,
     any_chg = " OR ".join(chg.values())
     tracked = " OR ".join(chg[c] for c in TRACKED)
     out = rows.selectExpr(
-        *[c for c in base if c not in _CHUNK_COLS], "_last_in_part",
+        *[c for c in base if c != "_chunk"], "_last_in_part",
         *[f"_prev_{c}" for c in ATTRIBUTES],
         *[f"coalesce({c}, _prev_{c}) AS _state_{c}" for c in ATTRIBUTES],
         *[f"{chg[c]} AS _chg_{c}" for c in ATTRIBUTES],
         "(_inc = 1 AND _rn = 1 AND _chunks_before = 0) AS _new",
-        f"({any_chg}) AS _changed", f"({tracked}) AS _tracked", *_CHUNK_COLS)
+        f"({any_chg}) AS _changed", f"({tracked}) AS _tracked", "_chunk")
     out = out.selectExpr(
         "*",
         "CASE WHEN _inc = 0 THEN CAST(NULL AS STRING) WHEN _new THEN 'new' "
@@ -245,7 +270,7 @@ def carry_forward(folded: DataFrame) -> DataFrame:
 
 
 def merged_state(folded: DataFrame, materialised: bool = False) -> DataFrame:
-    """The state after all records: one row per stored or new key.
+    """The state after all records of every key that has one.
 
     Only the last row of each fold partition takes part: one row per ordinary
     key, and one per chunk of a hot key. By default those rows are combined per
@@ -320,20 +345,27 @@ def load_summary(records: DataFrame, files: DataFrame, folded: DataFrame) -> Dat
             .select("batch_file", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols]))
 
 
-def merge_listings(listings: DataFrame, folded: DataFrame) -> DataFrame:
-    """The full state after the merge, in stored column order."""
-    return merged_state(folded).select(*LISTINGS_COLUMNS)
+def merge_listings(listings: DataFrame, folded: DataFrame, incoming: DataFrame | None = None,
+                   materialised: bool = False) -> DataFrame:
+    """The full state after the merge, in stored column order.
+
+    Listings without a record are passed on as they are. ``incoming``, the input
+    of the fold, tells them more cheaply than ``folded`` unless that is
+    ``materialised`` (see :func:`merged_state`).
+    """
+    keys = (folded if incoming is None else incoming).select(KEY)
+    untouched = listings.join(keys, KEY, "left_anti")
+    return (merged_state(folded, materialised).select(*LISTINGS_COLUMNS)
+            .unionByName(untouched.select(*LISTINGS_COLUMNS)))
 
 
 def apply_to_listings(listings: DataFrame, incoming: DataFrame,
                       settings: FoldSettings = DEFAULT_FOLD) -> tuple[DataFrame, DataFrame]:
     """Fold ``incoming`` into ``listings``; return (folded rows, new state)."""
     folded = fold(listings, incoming, settings)
-    return folded, merge_listings(listings, folded)
+    return folded, merge_listings(listings, folded, incoming)
 
 
 def late_batch_view(folded: DataFrame) -> DataFrame:
     """Per key a file touched: price, mileage and last_updated afterwards."""
-    touched = folded.filter(F.col("_inc") == 1).select(KEY).distinct()
-    state = merged_state(folded)
-    return state.join(touched, KEY, "left_semi").select(KEY, "price", "mileage", "last_updated")
+    return merged_state(folded).select(KEY, "price", "mileage", "last_updated")

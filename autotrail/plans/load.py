@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from autotrail.functions.time import batch_timestamp
 from autotrail.operators import merge
 from autotrail.plans.store import TableStore, Version
-from autotrail.schema import HISTORY, KEY, LISTINGS_COLUMNS
+from autotrail.schema import HISTORY, KEY
 from autotrail.sources.exports import refresh_time, snapshot_documents
 
 # Columns of the fold that the load's outputs need; the rest is dropped before
@@ -119,7 +119,7 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
 
     tables = {name: list(paths) for name, paths in v.tables.items()}
 
-    state = merge.merged_state(folded, materialised=True).select(*LISTINGS_COLUMNS)
+    state = merge.merge_listings(listings, folded, materialised=True)
     state_path = store.write(state, "listings", number)
     tables["listings"] = [state_path]
 

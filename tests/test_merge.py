@@ -63,7 +63,7 @@ def test_hot_listing_is_split_into_bounded_chunks(spark, sf_small):
     settings = merge.FoldSettings(hot_key_rows=50, chunk_rows=10)
     folded = merge.fold(listings, merge.payload(records), settings)
     parts = (folded.filter(F.col("_hot"))
-             .groupBy(KEY, "_c_inc", "_c_file", "_c_part").count().collect())
+             .groupBy(KEY, "_chunk").count().collect())
     assert parts, "no listing reached the hot threshold"
     assert len({p[KEY] for p in parts}) <= 2
     per_key = {}
@@ -71,3 +71,18 @@ def test_hot_listing_is_split_into_bounded_chunks(spark, sf_small):
         per_key.setdefault(p[KEY], []).append(p["count"])
     for counts in per_key.values():
         assert len(counts) > 1 and max(counts) <= 10
+
+
+def test_sightings_spread_over_many_files_share_chunks(spark):
+    records = spark.range(600).selectExpr(
+        "concat('2025-01-', lpad(1 + id div 60, 2, '0'), 'T', lpad(id % 60 div 5, 2, '0'), '-0', id % 5, '-00-1.json') AS batch_file",
+        "0L AS pos", "'seen-daily' AS listingId", "id + 1 AS price",
+        *[f"CAST(NULL AS {LISTINGS[c].dataType.simpleString()}) AS {c}" for c in ATTRIBUTES if c != "price"])
+    stored = spark.createDataFrame(
+        [tuple({KEY: k, "price": 5}.get(c) for c in LISTINGS.fieldNames()) for k in ("seen-daily", "unseen")], LISTINGS)
+    folded = merge.fold(stored, records, merge.FoldSettings(hot_key_rows=50, chunk_rows=40)).cache()
+    sizes = [r["count"] for r in folded.groupBy("_chunk").count().collect()]
+    assert max(sizes) <= 40 and len(sizes) <= 31
+    assert {r[KEY] for r in folded.select(KEY).distinct().collect()} == {"seen-daily"}
+    state = {r[KEY]: r["price"] for r in merge.merge_listings(stored, folded).collect()}
+    assert state == {"seen-daily": 600, "unseen": 5}
