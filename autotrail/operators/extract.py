@@ -289,14 +289,21 @@ _PLAIN_LABELS = ["bodyType", "engineCapacity", "horsepower", "transmissionType",
                  "warranty", "fuelType", "motorsTrim", "sellerType"]
 
 
-def records(classified: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """The 35-field collected record of every kept card, with its pos.
+def records(classified: DataFrame, site: SiteProfile = DEFAULT_SITE,
+            page_columns: tuple[str, ...] = ("page_id",)) -> DataFrame:
+    """The 35-field collected record of every kept card, with its pos and the given page columns.
 
     A card's hit is the last hit on the same page whose uuid equals the card's
     id. Falsy hit and detail values become NULL, as the collector writes them.
     """
-    rows = (_ok_pages_numbered(classified)
-            .select("page_id", "_start", "hits", F.explode("_kept_cards").alias("c"))
+    pos = (F.col("_start") + F.col("c.card_pos")).cast("long").alias("pos")
+    return page_records(_ok_pages_numbered(classified), list(page_columns), [pos], site)
+
+
+def page_records(classified: DataFrame, page_columns: list[str], positions: list[Column] | None = None,
+                 site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """The records of each page's kept cards, with ``page_columns`` and the card's place on the page."""
+    rows = (classified.select("*", F.explode("_kept_cards").alias("c"))
             .withColumn("listingId", listing_id("c.href"))
             .withColumn("_h", _last_hit(F.col("hits"), F.col("listingId"))))
     details = F.col("_h.details")
@@ -307,8 +314,7 @@ def records(classified: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFram
     year = falsy_to_null(leading_int(clean_text("c.year_text")), 0)
     mileage = falsy_to_null(leading_int(clean_text("c.kms_text"), strip_commas=True), 0)
     return rows.select(
-        "page_id", F.col("c.card_pos").alias("card_pos"),
-        (F.col("_start") + F.col("c.card_pos")).cast("long").alias("pos"), "listingId",
+        *page_columns, F.col("c.card_pos").alias("card_pos"), *(positions or []), "listingId",
         label("make"), label("model"), year.alias("year"), mileage.alias("mileage"),
         F.nullif(F.col("_h.price"), F.lit(0.0)).alias("price"),
         join_title("c.headings").alias("title"),

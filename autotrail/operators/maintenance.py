@@ -8,6 +8,7 @@ never by overwriting the folder being read.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ def compact_in_store(store: TableStore, name: str = "listings",
     """Compact a store table clustered on ``cluster_by`` and publish it."""
     table = store.read(name)
     files = max(1, math.ceil(table.count() / rows_per_file))
-    clustered = table.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
+    # The key comes last, so that a popular model can spread over several files.
+    clustered = table.repartitionByRange(files, *cluster_by, KEY).sortWithinPartitions(*cluster_by)
     return publish_rewrite(store, name, clustered, "compacted by " + ", ".join(cluster_by))
 
 
@@ -142,3 +144,25 @@ def check_integrity(listings: DataFrame, history: DataFrame) -> DataFrame:
                        F.col("history_id").cast("string").alias("item")))
     return (dup_key.unionByName(null_key).unionByName(null_lu).unionByName(dup_hid)
             .unionByName(null_changed).unionByName(orphans))
+
+
+def reclaim_space(store: TableStore, names: list[str]) -> DataFrame:
+    """Delete what the store's current version doesn't use, and show what is left.
+
+    Per table: rows after the clean-up, data files still stored but not used,
+    and the size in MB of the table's deleted files.
+    """
+    def unused() -> DataFrame:
+        # Staged files are steps on the way to the next state.
+        table = F.when(F.col("path").contains("/_staging/"), "listings").otherwise(
+            F.regexp_extract("path", r"([^/]+)/v\d+-\w+/[^/]+$", 1))
+        return (store.stored_files().where(~F.col("used")).groupBy(table.alias("table_name"))
+                .agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
+
+    before = {r["table_name"]: r["bytes"] for r in unused().where(F.col("table_name").isin(names)).collect()}
+    store.reclaim()
+    left = unused()
+    rows = [store.read(n).agg(F.count("*").alias("rows")).select(
+        F.lit(n).alias("table_name"), "rows", F.lit(before.get(n, 0) / 1048576).alias("freed_mb")) for n in names]
+    return (reduce(DataFrame.unionByName, rows).join(left, "table_name", "left")
+            .select("table_name", "rows", F.coalesce("files", F.lit(0)).cast("long").alias("unused_files"), "freed_mb"))

@@ -38,3 +38,40 @@ def global_position(df: DataFrame, buckets: dict[str, Column], order: Sequence[C
     return (ranked.join(offsets, cols)
             .withColumn(name, F.col("_pos_off") + F.col("_pos_in"))
             .drop("_pos_w", "_pos_n", "_pos_off", "_pos_in", *cols))
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
+                  values: Sequence[str]) -> DataFrame:
+    """Add ``_before``: ``values`` of the row before, per ``key`` in ``order``, as a struct.
+
+    It is NULL on a key's first row. ``bucket`` cuts the order into consecutive
+    ranges, so that a key with very many rows is worked on range by range; only
+    the last row of each range is carried over to the next one.
+    """
+    row = F.struct(*values)
+    parts = df.withColumn("_bucket", bucket)
+    before = F.lag(row).over(Window.partitionBy(key, "_bucket").orderBy(*order))
+    carried = F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))
+    last = parts.groupBy(key, "_bucket").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    return (parts.withColumn("_within", before)
+            .join(last.select(key, "_bucket", carried.alias("_carried")), [key, "_bucket"])
+            .withColumn("_before", F.coalesce("_within", "_carried"))
+            .drop("_bucket", "_within", "_carried"))
+
+
+def write_ranked(df: DataFrame, order: Sequence[Column], path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in order and return it with ``rank``, from 1 without gaps.
+
+    Spark sorts by range, so each file holds one stretch of the order. Ranks come
+    from a row's place in its file and the sizes of the files before.
+    """
+    # The id that Spark numbers rows with holds the partition above its 33rd bit.
+    (df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+     .write.mode("errorifexists").parquet(path))
+    rows = df.sparkSession.read.parquet(path).withColumn("_file", F.shiftright("_place", 33))
+    ahead = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_file").count().select(
+        "_file", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_offset"))
+    in_file = F.col("_place") - F.shiftleft("_file", 33)
+    return (rows.join(offsets, "_file").withColumn("rank", (F.col("_offset") + in_file + 1).cast("int"))
+            .drop("_file", "_place", "_offset"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from autotrail.operators.ordering import with_previous
 from autotrail.schema import KEY
 
 
@@ -104,8 +105,9 @@ def price_change_events(history: DataFrame, updates: DataFrame) -> DataFrame:
     columns = ["history_id", "listingId", "changed_at", "price"]
     log = (history.select(*columns, F.lit(0).alias("part")).unionByName(updates.select(*columns, F.lit(1).alias("part")))
            .where("listingId is not null and price is not null"))
-    before = F.lag("price").over(Window.partitionBy("listingId").orderBy("part", "history_id"))
+    ids = F.struct("part", F.floor(F.col("history_id") / 100_000))
     change = F.col("price") - F.col("previous_price")
-    return (log.withColumn("previous_price", before).where("price <> previous_price")
+    return (with_previous(log, KEY, ["part", "history_id"], ids, ["price"])
+            .withColumn("previous_price", F.col("_before.price")).where("price <> previous_price")
             .select("history_id", "listingId", "changed_at", "previous_price", "price", change.alias("price_change"),
                     F.try_divide(100.0 * change, F.col("previous_price").cast("double")).alias("percent_change")))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from autotrail.functions.text import listing_id
 from autotrail.functions.time import batch_timestamp as batch_time
-from autotrail.operators import extract, features, maintenance, merge, reports
+from autotrail.operators import extract, features, maintenance, market, merge, repair, reports
 from autotrail.operators.frontier import page_frontier as _page_frontier
-from autotrail.plans import load as loader
+from autotrail.operators.ordering import write_ranked
+from autotrail.plans import collect, load as loader
 from autotrail.plans.store import TableStore
 from autotrail.schema import HISTORY, KEY, LISTINGS
 from autotrail.session import read_table, use_utc, work_folder
@@ -92,6 +93,35 @@ def join_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.join_history(_listings(spark, data_dir), _history(spark, data_dir))
 
 
+def price_moves_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per make and model, how many listings dropped or raised their price, and by how much."""
+    return market.price_moves_by_model(_listings(spark, data_dir), price_change_events(spark, data_dir))
+
+
+def price_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price against the median of its make, model and year, to find good offers."""
+    return market.price_vs_peers(_listings(spark, data_dir))
+
+
+def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings unchanged for 30 days, and whether they are still on offer."""
+    return market.stale_listings(_listings(spark, data_dir), _t(spark, data_dir, "sighting_log"))
+
+
+def ranked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price-history and models-per-make reports, each written in order, with their ranks."""
+    folder = work_folder(spark, "ranked")
+    published = []
+    for name, report, item, count in [
+            ("price_history", price_history_report(spark, data_dir), KEY, "history_count"),
+            ("models_per_make", models_per_make(spark, data_dir), "make", "model_count")]:
+        order = [F.col(count).desc(), F.col(item).asc_nulls_last()]
+        ranked = write_ranked(report, order, f"{folder}/{name}")
+        published.append(ranked.select(F.lit(name).alias("report"), "rank", F.col(item).alias("item"),
+                                       F.col(count).alias("item_count")))
+    return published[0].unionByName(published[1])
+
+
 # -- merge steps over every batch record -------------------------------------
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +172,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All batch records merged into the stored state; NULL never overwrites."""
-    return merge.merge_listings(_listings(spark, data_dir), _fold_all(spark, data_dir))
+    incoming = merge.payload(_records(spark, data_dir))
+    return merge.apply_to_listings(_listings(spark, data_dir), incoming)[1]
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,6 +339,28 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, {n: os.path.join(data_dir, f"{n}.parquet") for n in names})
 
 
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history without repeated rows and dangling links, published as the store's next version.
+
+    Dropped and unlinked rows are kept in the table ``history_repairs`` with the reason.
+    """
+    store = new_store(spark, data_dir, "repair")
+    v = store.current()
+    number = v.number + 1
+    labelled = store.stage(repair.label_history(store.read("listings", v), store.read("listing_history", v)),
+                           "history-labels", number)
+    aside = store.write(labelled.where(F.col("problem").isNotNull()), "history_repairs", number)
+    history = store.write(repair.repaired_history(labelled), "listing_history", number)
+    store.commit({**v.tables, "listing_history": [history], "history_repairs": [aside]}, v.notes, number)
+    return store.read("listing_history")
+
+
+def reclaim_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox, delete stored files no table uses, and show what is left of each table."""
+    store = _loaded_store(spark, data_dir)
+    return maintenance.reclaim_space(store, ["listings", "listing_history", "load_ledger"])
+
+
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break the stored tables' rules."""
     return maintenance.check_integrity(_listings(spark, data_dir), _history(spark, data_dir))
@@ -424,3 +477,11 @@ def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed pages appended to a dead-letter table, read back."""
     failed = extract.failed_pages(_classified(spark, data_dir, keep_html=True))
     return page_io.quarantine_pages(failed, work_folder(spark, "dead-letter"))
+
+
+def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched pages taken all the way to the listing state, one batch per day."""
+    use_utc(spark)
+    store = TableStore(spark, work_folder(spark, "collect"))
+    store.create({"listings": [os.path.join(data_dir, "listings.parquet")]})
+    return collect.collect_and_load(store, _pages(spark, data_dir), work_folder(spark, "collected"))

@@ -19,6 +19,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autotrail.schema import (
@@ -55,6 +56,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []
 
     # -- log ---------------------------------------------------------------
     def _log_dir(self) -> str:
@@ -116,7 +118,9 @@ class TableStore:
 
     def new_folder(self, name: str, version_number: int) -> str:
         """A folder no earlier attempt can have used, even a failed one."""
-        return f"{self.root}/{name}/v{version_number:010d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/v{version_number:010d}-{uuid.uuid4().hex[:8]}"
+        self._made.append(path)
+        return path
 
     def write(self, df: DataFrame, name: str, version_number: int) -> str:
         """Write ``df`` as a new folder of table ``name``; return its path."""
@@ -134,3 +138,31 @@ class TableStore:
         path = self.new_folder(f"_staging/{name}", version_number)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    # -- space -------------------------------------------------------------
+    def stored_files(self) -> DataFrame:
+        """Every data file below the store: ``path``, ``length`` and whether the current version uses it."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.parquet").load(self.root).select("path", "length"))
+        folders = {p.split("/")[-1] for paths in self.current().tables.values() for p in paths}
+        return files.withColumn("used", F.element_at(F.split("path", "/"), -2).isin(sorted(folders)))
+
+    def reclaim(self) -> int:
+        """Delete folders that the current version doesn't use; return the bytes of their data files.
+
+        Only folders that this object made are deleted, never tables the store
+        was created from. No reader may still be following an older version.
+        """
+        used = {p for paths in self.current().tables.values() for p in paths}
+        freed, kept = 0, []
+        for folder in self._made:
+            if folder in used:
+                kept.append(folder)
+                continue
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if files.exists(path):
+                freed += sum(f.getLen() for f in files.listStatus(path) if f.getPath().getName().endswith(".parquet"))
+                files.delete(path, True)
+        self._made = kept
+        return freed
