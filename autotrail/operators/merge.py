@@ -99,8 +99,9 @@ def match_existing(keyed: DataFrame, listings: DataFrame) -> DataFrame:
     with very many records.
     """
     stored = listings.select(KEY)
-    return (keyed.join(stored, KEY, "left_semi").withColumn("is_stored", F.lit(True))
-            .unionByName(keyed.join(stored, KEY, "left_anti").withColumn("is_stored", F.lit(False))))
+    known = keyed.join(stored, KEY, "left_semi").withColumn("is_stored", F.lit(True))
+    unknown = keyed.join(stored, KEY, "left_anti").withColumn("is_stored", F.lit(False))
+    return known.unionByName(unknown).select(*keyed.columns, "is_stored")
 
 
 def _fold_rows(listings: DataFrame, incoming: DataFrame) -> DataFrame:
