@@ -51,9 +51,10 @@ def top_products(table: DataFrame, is_query: Column, settings: TopProductSetting
 
     Returns ``(query_id, rank, vec_id, score)``: ``k`` rows a query (fewer if
     there are no more), highest score first, ties to the smaller ``vec_id``. A
-    query never finds rows of its own id. Vectors that are null, empty or not
-    finite take no part, and vectors of different lengths never meet. Scores are
-    exact below 2**53. Other columns are ignored.
+    query never finds rows of its own id. Rows with equal id and vector count
+    once; an id with several vectors counts as several rows. Vectors that are
+    null, empty or not finite take no part, and vectors of different lengths
+    never meet. Scores are exact below 2**53. Other columns are ignored.
     """
     ship_package(table.sparkSession)
     s = settings
@@ -81,5 +82,5 @@ def top_products(table: DataFrame, is_query: Column, settings: TopProductSetting
               .withColumn("shard", F.explode(F.expr("sequence(1, shards - 1)"))))
     found = first.unionByName(search(vectors.where("shard > 0"), others))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= s.k)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= s.k)
             .select("query_id", "rank", "vec_id", "score"))

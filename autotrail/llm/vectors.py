@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 
 def finite_vectors(table: DataFrame) -> DataFrame:
-    """``(vec_id, vector, length)`` of the rows with an id and only finite components."""
+    """``(vec_id, vector, length)`` of the rows with an id and only finite components; repeated rows count once."""
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     return (table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
             .where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & (F.size("vector") > 0))
-            .withColumn("length", F.size("vector")))
+            .distinct().withColumn("length", F.size("vector")))
 
 
 def matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:

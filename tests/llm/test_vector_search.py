@@ -45,6 +45,18 @@ def test_top_products_equal_brute_force(spark, settings):
     assert {tuple(r) for r in found.collect()} == expected(exact, product, finite, lambda i: i % 20 == 0, 7)
 
 
+@pytest.mark.parametrize("settings", [TopProductSettings(k=7), TopProductSettings(k=7, shard_vectors=150, block_queries=9)])
+def test_repeated_rows_take_one_place_among_top_products(spark, settings):
+    # Id 7 has two vectors with equal products: they count as two rows.
+    rows = rows_with_ties(600, 6, 3) + [(7, [1.0] * 6, "x"), (7, [1.001] * 6, "x")]
+    product = lambda a, b: sum(floor(64 * x) * floor(64 * y) for x, y in zip(a, b))
+    longest = sorted((r for r in rows if r[1] and len(r[1]) == 6 and finite(r[1])), key=lambda r: -product(r[1], r[1]))
+    docs = spark.createDataFrame(rows + 9 * longest[:60], SCHEMA).repartition(4)
+    found = top_products(docs, F.col("vec_id") % 20 == 0, settings).collect()
+    truth = expected(rows, product, finite, lambda i: i % 20 == 0, 7)
+    assert {tuple(r) for r in found} == truth and len(found) == len(truth)
+
+
 def test_nearest_neighbours(spark):
     rows = rows_with_ties(900, 24, 2)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
