@@ -66,7 +66,11 @@ def _closest(k: int):
             # Rounded, so that equal vectors tie whatever order the products were summed in.
             near = np.round((asked / asked_norms[:, None]) @ (rows / norms[:, None]).T, 12)
             near[query_ids[:, None] == ids[None, :]] = -np.inf
+            repeated = len(np.unique(ids)) < len(ids)
             for i, query in enumerate(query_ids):
+                if repeated:  # only the nearest vector of an id takes a place
+                    order = np.lexsort((-near[i], ids))
+                    near[i, order[1:][np.diff(ids[order]) == 0]] = -np.inf
                 at = best(near[i], ids, k)
                 exact = (rows[at] * asked[i]).sum(axis=1) / (norms[at] * asked_norms[i])
                 found += zip([query] * len(at), ids[at], exact)
@@ -82,8 +86,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, settings: NearestSett
 
     Returns ``(query_id, rank, vec_id, score)``: rank from 1, largest cosine
     first, ties to the smaller ``vec_id``. A query never finds rows of its own
-    id. Vectors that are null, empty, zero or not finite take no part, and
-    vectors of different lengths never meet. Other columns are ignored.
+    id, and any other id once, by its nearest vector. Vectors that are null,
+    empty, zero or not finite take no part, and vectors of different lengths
+    never meet. Other columns are ignored.
     """
     ship_package(table.sparkSession)
     s = settings

@@ -71,6 +71,21 @@ def test_nearest_neighbours(spark):
     assert len(pairs(default) & pairs(truth)) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("scales", [[1.0] * 9, [2.0 ** -i for i in range(9)]])
+def test_repeated_ids_take_one_place_among_neighbours(spark, scales):
+    rows = rows_with_ties(900, 24, 4)
+    cosine = lambda a, b: round(float(np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)), 9)
+    truth = expected(rows, cosine, lambda v: finite(v) and any(v), lambda i: i % 50 == 0, 5)
+    nearest = {v for _, rank, v, _ in truth if rank == 1}
+    again = [(i, [x * scale for x in v], "x") for i, v, _ in rows if i in nearest for scale in scales]
+    docs = spark.createDataFrame(rows + again, SCHEMA).repartition(4)
+    everything, default = ([(r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in nearest_neighbours(docs, F.col("vec_id") % 50 == 0, s).collect()]
+                           for s in (NearestSettings(ranges=2), NearestSettings()))
+    assert set(everything) == truth and len(everything) == len(default) == len(truth)
+    pairs = lambda rows: {(q, v) for q, _, v, _ in rows}
+    assert len(pairs(default) & pairs(truth)) >= 0.9 * len(truth)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert top_products(empty, F.col("vec_id") % 20 == 0).collect() == []
