@@ -71,6 +71,18 @@ def test_nearest_neighbours(spark):
     assert len(pairs(default) & pairs(truth)) >= 0.9 * len(truth)
 
 
+def test_neighbours_found_with_all_ranges_in_use(spark):
+    vectors = np.random.default_rng(5).normal(size=(2000, 64)).astype(np.float32)
+    found = nearest_neighbours(spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], SCHEMA),
+                               F.col("vec_id") % 20 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit[::20] @ unit.T
+    near[np.arange(100), np.arange(0, 2000, 20)] = -1
+    truth = {(20 * q, int(v)) for q, row in enumerate(near) for v in np.argsort(-row)[:5]}
+    assert len(found) == len(truth)
+    assert len({(r.query_id, r.vec_id) for r in found} & truth) >= 0.9 * len(truth)
+
+
 @pytest.mark.parametrize("scales", [[1.0] * 9, [2.0 ** -i for i in range(9)]])
 def test_repeated_ids_take_one_place_among_neighbours(spark, scales):
     rows = rows_with_ties(900, 24, 4)
