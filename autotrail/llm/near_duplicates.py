@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -52,7 +52,7 @@ _DOCS_PER_STEP = 500
 
 
 def _signed_sets(width: int, slots: int, bands: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.string()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.string()),
                         ("band_keys", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +62,13 @@ def _signed_sets(width: int, slots: int, bands: int):
                 sets = [shingle_set(text, width) for text in part["text"].to_pylist()]
                 keys = band_keys(signatures(sets, slots), bands)
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"].cast(pa.int64()),
+                    part["doc_id"], part["text_id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets], pa.string()),
                     pa.array([k if len(s) else None for s, k in zip(sets, keys)], pa.list_(pa.int64())),
                 ], schema=schema)
 
-    return run, "doc_id long, n_shingles long, set_id string, band_keys array<long>"
+    return run, "doc_id long, text_id long, n_shingles long, set_id string, band_keys array<long>"
 
 
 def _full_sets(width: int):
@@ -78,9 +78,9 @@ def _full_sets(width: int):
                 part = batch.slice(at, _DOCS_PER_STEP)
                 sets = [shingle_set(text, width).tobytes() for text in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+                    [part["doc_id"], part["text_id"], pa.array(sets, pa.binary())], names=["doc_id", "text_id", "shingles"])
 
-    return run, "doc_id long, shingles binary"
+    return run, "doc_id long, text_id long, shingles binary"
 
 
 def shared_elements(sets: list[np.ndarray]) -> np.ndarray:
@@ -122,69 +122,82 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
 
 def _block_links(percent: int):
     def run(block: pa.Table) -> pa.Table:
-        ids = block["doc_id"].to_numpy()
+        docs, texts = block["doc_id"].to_numpy(), block["text_id"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         shared = shared_elements(sets) if len(sets) > 1 else np.zeros((len(sets),) * 2, np.int64)
         forest = _forest(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
-        return pa.table({"a": pa.array([ids[i] for i, _ in forest], pa.int64()),
-                         "b": pa.array([ids[j] for _, j in forest], pa.int64())})
+        a, b = np.array(forest, np.int64).reshape(-1, 2).T
+        return pa.table({"a_doc": docs[a], "a_text": texts[a], "b_doc": docs[b], "b_text": texts[b]})
 
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """``docs(doc_id, text)`` to ``(doc_id, n_shingles, component_id, kept)``, one row per input row.
+def _document(doc_id: str = "doc_id", text_id: str = "text_id") -> Column:
+    """What tells documents apart: the id, and a hash of the text for different texts with one id."""
+    return F.struct(F.col(doc_id).alias("doc_id"), F.col(text_id).alias("text_id"))
 
-    ``component_id`` is the smallest ``doc_id`` the document is linked to,
-    directly or through others, itself included; ``kept`` marks that document.
-    Null, empty and blank texts are linked with nothing. Rows that repeat a
-    ``doc_id`` count as one document. A row without a ``doc_id`` is linked with
-    nothing, has no ``component_id`` and is kept. Other columns are ignored.
-    """
+
+def _grouped(docs: DataFrame, s: NearDuplicateSettings) -> DataFrame:
+    """The columns of ``near_duplicate_groups`` and ``text_id``, the ``xxhash64`` of the text."""
     ship_package(docs.sparkSession)
-    s = settings
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     run, schema = _signed_sets(s.width, s.slots, s.bands)
     signed = staged(docs.mapInArrow(run, schema), "signed-sets")
 
     classes = staged(signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("band_keys").alias("band_keys")), "classes")
-    members = classes.select("doc_id", "n_shingles", F.explode("band_keys").alias("bucket"))
+        F.min(_document()).alias("first"), F.first("n_shingles").alias("n_shingles"),
+        F.first("band_keys").alias("band_keys")).select("set_id", "first.*", "n_shingles", "band_keys"), "classes")
+    members = classes.select("doc_id", "text_id", "n_shingles", F.explode("band_keys").alias("bucket"))
     buckets = (members.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
-                    F.expr("bit_xor(xxhash64(doc_id))").alias("who"), F.min("doc_id").alias("low"))
+                    F.expr("bit_xor(xxhash64(doc_id, text_id))").alias("who"), F.min("doc_id").alias("low"))
                .where("n > 1")
                .groupBy("n", "size", "who", "low").agg(F.min("bucket").alias("bucket"))
                .select("bucket", F.ceil(F.greatest(F.col("n") / s.block_rows, F.col("size") / s.block_shingles))
                        .cast("int").alias("blocks")))
     # Block b of a bucket takes part in the pairs (min(b, i), max(b, i)) for every block i.
     met = staged(members.join(buckets, "bucket")
-                 .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id, 7), blocks) as int)"))
+                 .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id, text_id, 7), blocks) as int)"))
                  .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-                 .select("bucket", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")),
-                 "buckets")
+                 .select("bucket", "doc_id", "text_id", F.least("own", "other").alias("i"),
+                         F.greatest("own", "other").alias("j")), "buckets")
 
     run, schema = _full_sets(s.width)
-    sets = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(run, schema)
-    links = (met.join(sets, "doc_id").groupBy("bucket", "i", "j")
-             .applyInArrow(_block_links(s.percent), "a long, b long"))
-    groups = connected_components(links)
-
-    component = (classes.select("set_id", F.col("doc_id").alias("node")).join(groups, "node", "left")
-                 .select("set_id", F.coalesce("root", "node").alias("component")))
+    document = ["doc_id", "text_id"]
+    sets = docs.join(met.select(document).distinct(), document, "left_semi").mapInArrow(run, schema)
+    links = (met.join(sets, document).groupBy("bucket", "i", "j")
+             .applyInArrow(_block_links(s.percent), "a_doc long, a_text long, b_doc long, b_text long"))
+    groups = connected_components(links.select(_document("a_doc", "a_text").alias("a"), _document("b_doc", "b_text").alias("b")))
+
+    component = (classes.select("set_id", _document().alias("node")).join(groups, "node", "left")
+                 .select("set_id", F.coalesce("root", "node").alias("first")))
     return (signed.join(component, "set_id", "left")
-            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
-            .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")))
+            .select("doc_id", "text_id", "n_shingles", "component_id",
+                    (F.col("doc_id").isNull() | F.coalesce(_document() == F.col("first"), F.lit(True))).alias("kept")))
+
+
+def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
+    """``docs(doc_id, text)`` to ``(doc_id, n_shingles, component_id, kept)``, one row per input row.
+
+    ``component_id`` is the smallest ``doc_id`` the document is linked to,
+    directly or through others, itself included; ``kept`` marks that document.
+    Null, empty and blank texts are linked with nothing. Rows that repeat a
+    ``doc_id`` and its text count as one document, different texts with one
+    ``doc_id`` as several. A row without a ``doc_id`` is linked with nothing, has
+    no ``component_id`` and is kept. Other columns are ignored.
+    """
+    return _grouped(docs, settings).drop("text_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept.
 
-    Of rows that repeat a kept ``doc_id`` one stays. Rows without a ``doc_id`` stay.
+    Of rows that repeat a kept ``doc_id`` and its text one stays. Rows without a ``doc_id`` stay.
     """
-    gone = near_duplicate_groups(docs, settings).where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti")
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
+    document = ["doc_id", "_text_id"]
+    gone = _grouped(docs, settings).where("not kept").select("doc_id", F.col("text_id").alias("_text_id")).distinct()
+    left = docs.withColumn("_text_id", F.xxhash64("text")).join(gone, document, "left_anti")
+    return (left.where("doc_id is not null").dropDuplicates(document).unionByName(left.where("doc_id is null"))
+            .drop("_text_id"))

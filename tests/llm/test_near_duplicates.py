@@ -66,6 +66,16 @@ def test_drop_keeps_one_of_each_group_and_every_column(spark):
     assert sorted(r.kept for r in left) == ["b", "c", "d", "e"]
 
 
+def test_different_texts_with_one_id_are_different_documents(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, a, "a"), (2, a + " more", "near a"), (2, b, "b"), (3, c, "c"), (3, "other", "other"), (3, c, "c"),
+            (3, c.upper(), "c"), (4, b + " more", "near b"), (3, None, "none")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r.kept for r in drop_near_duplicates(docs).collect()) == ["a", "b", "c", "none", "other"]
+    groups = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert groups == {(1, 46, 1), (2, 47, 1), (2, 46, 2), (3, 46, 3), (3, 1, 3), (4, 47, 2), (3, 0, 3)}
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
