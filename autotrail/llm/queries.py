@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autotrail.llm import personal_data, secrets
+from autotrail.llm.alignment import align_tokenizers
 from autotrail.llm.line_dedup import LineDedupSettings, drop_shared_lines
 from autotrail.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from autotrail.llm.nearest import nearest_neighbours
@@ -77,6 +78,15 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align a byte-level and a SentencePiece tokenizer over all documents; digest the groups of tokens."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    groups = F.col("groups")
+    return align_tokenizers(read_table(spark, data_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(),
+                            (folder / "piece_bpe_32k.model").read_bytes(),
+                            {"groups_sha256": F.when(groups == "", "").otherwise(F.sha2(groups, 256))})
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85 % of their word shingles; one of each group is kept."""
     documents = read_table(spark, data_dir, "documents")
