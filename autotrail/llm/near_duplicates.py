@@ -3,12 +3,14 @@
 1. Each document becomes a set of word shingles (``shingles.py``) with a
    SuperMinHash signature cut into bands. Documents with equal sets form one
    class, which the rest of the work sees once.
-2. Classes that agree on a band meet in a bucket. Buckets with the same members
-   are looked at once. A large bucket is dealt out as pairs of blocks, so that
-   no task holds it whole and every pair of members still meets.
-3. Within a block pair the full sets decide which classes are linked. It emits
-   the links of a spanning forest, never all pairs.
-4. Connected components give every document its group.
+2. Classes that agree on a band meet in a bucket. The full sets of all classes in
+   buckets are made once; a bitmap of fixed size tells tasks which texts these are.
+3. In each bucket the smallest class is compared with all others. Most of a large
+   group of copies is linked by this alone, with one comparison per class.
+4. Where a bucket still holds several components, all but the members of its
+   largest one meet every member. Large buckets are dealt out in blocks, so no
+   task holds one whole.
+5. Connected components give every document its group.
 
 With 64 slots in 16 bands, two documents at a similarity of 0.85 miss each
 other in every band with a probability below 1 in 100,000; one common link of
@@ -22,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
@@ -49,6 +52,7 @@ class NearDuplicateSettings:
 
 
 _DOCS_PER_STEP = 500
+_BITS = 1 << 26
 
 
 def _signed_sets(width: int, slots: int, bands: int):
@@ -71,9 +75,23 @@ def _signed_sets(width: int, slots: int, bands: int):
     return run, "doc_id long, text_id long, n_shingles long, set_id string, band_keys array<long>"
 
 
-def _full_sets(width: int):
+def _text_bitmap(texts: DataFrame) -> np.ndarray:
+    """Bits of which each ``text_id`` sets one, as bytes. Its size is fixed, whatever the number of texts."""
+    place = F.pmod("text_id", F.lit(_BITS)) + 1
+    rows = (texts.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bitmap = np.zeros((_BITS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _full_sets(width: int, bitmap: Broadcast):
+    """The sets of the texts in the bitmap, and of the few others that share a bit with one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch["text_id"].to_numpy() % _BITS
+            batch = batch.filter(pa.array((bitmap.value[place >> 3] >> (place & 7) & 1).astype(bool)))
             for at in range(0, len(batch), _DOCS_PER_STEP):
                 part = batch.slice(at, _DOCS_PER_STEP)
                 sets = [shingle_set(text, width).tobytes() for text in part["text"].to_pylist()]
@@ -133,11 +151,75 @@ def _block_links(percent: int):
     return run
 
 
+def _pivot_links(percent: int):
+    """Links between a block's pivot and the others."""
+    def run(block: pa.Table) -> pa.Table:
+        docs, texts = block["doc_id"].to_numpy(), block["text_id"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+        at = int(np.flatnonzero(block["is_pivot"].to_numpy())[0])
+        shared = np.array([len(np.intersect1d(sets[at], s, assume_unique=True)) for s in sets])
+        sizes = np.array([len(s) for s in sets])
+        b = np.flatnonzero(100 * shared >= percent * (sizes + sizes[at] - shared))
+        b = b[b != at]
+        return pa.table({"a_doc": np.full(len(b), docs[at]), "a_text": np.full(len(b), texts[at]), "b_doc": docs[b], "b_text": texts[b]})
+
+    return run
+
+
 def _document(doc_id: str = "doc_id", text_id: str = "text_id") -> Column:
     """What tells documents apart: the id, and a hash of the text for different texts with one id."""
     return F.struct(F.col(doc_id).alias("doc_id"), F.col(text_id).alias("text_id"))
 
 
+_LINK = "a_doc long, a_text long, b_doc long, b_text long"
+
+
+def _as_links(found: DataFrame) -> DataFrame:
+    return found.select(_document("a_doc", "a_text").alias("a"), _document("b_doc", "b_text").alias("b"))
+
+
+def _blocks(n: str, size: str, s: NearDuplicateSettings) -> Column:
+    """How many blocks hold ``n`` sets of ``size`` shingles in all."""
+    return F.ceil(F.greatest(F.col(n) / s.block_rows, F.col(size) / s.block_shingles, F.lit(1))).cast("int")
+
+
+def _links_to_pivots(met: DataFrame, sets: DataFrame, s: NearDuplicateSettings) -> DataFrame:
+    """Compare the smallest member of each bucket with the others, once where buckets share both."""
+    stars = met.where("node <> pivot").select("pivot", "node", "n_shingles").distinct()
+    sizes = stars.groupBy("pivot").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).withColumn("blocks", _blocks("n", "size", s))
+    dealt = (stars.join(sizes, "pivot").select("pivot", F.expr("pmod(xxhash64(node), blocks)").alias("block"), "node", F.lit(False).alias("is_pivot"))
+             .unionByName(sizes.select("pivot", F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("block"),
+                                       F.col("pivot").alias("node"), F.lit(True).alias("is_pivot"))))
+    return _as_links(dealt.join(sets, "node").select("pivot", "block", "node.*", "shingles", "is_pivot").groupBy("pivot", "block")
+                     .applyInArrow(_pivot_links(s.percent), _LINK))
+
+
+def _remaining_links(met: DataFrame, groups: DataFrame, sets: DataFrame, s: NearDuplicateSettings) -> DataFrame:
+    """Compare what meets in a bucket and isn't connected yet.
+
+    The members of a bucket's largest component (``main``) needn't meet each other. Of
+    its other members, each block meets every block of either kind.
+    """
+    found = met.select("bucket", "node", "n_shingles").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = found.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    mixed = (parts.groupBy("bucket").agg(F.max(F.struct("n", "size", "root")).alias("main"), F.count("*").alias("parts"),
+                                         F.sum("n").alias("n"), F.sum("size").alias("size")).where("parts > 1")
+             .select("bucket", F.col("main.root").alias("main"), F.col("main.n").alias("main_n"), F.col("main.size").alias("main_size"),
+                     (F.col("n") - F.col("main.n")).alias("n"), (F.col("size") - F.col("main.size")).alias("size"))
+             .select("bucket", "main", _blocks("main_n", "main_size", s).alias("main_blocks"), _blocks("n", "size", s).alias("blocks")))
+    dealt = (found.join(mixed, "bucket").withColumn("is_main", F.col("root") == F.col("main"))
+             .withColumn("own", F.expr("cast(pmod(xxhash64(node), if(is_main, main_blocks, blocks)) as int)")))
+    # Pairs (i, j): i counts the blocks outside the main component; j those, from 0, and main ones, from -1 down.
+    pairs = F.expr("""
+        case when is_main then transform(sequence(0, blocks - 1), i -> struct(i as i, -1 - own as j))
+             when blocks = 1 then transform(sequence(1, main_blocks), j -> struct(own as i, -j as j))
+             else concat(transform(sequence(1, main_blocks), j -> struct(own as i, -j as j)),
+                         transform(sequence(0, blocks - 1), j -> struct(least(own, j) as i, greatest(own, j) as j))) end""")
+    return _as_links(dealt.select("bucket", "node", F.explode(pairs).alias("pair")).join(sets, "node")
+                     .select("bucket", "pair", "node.*", "shingles").groupBy("bucket", "pair")
+                     .applyInArrow(_block_links(s.percent), _LINK))
+
+
 def _grouped(docs: DataFrame, s: NearDuplicateSettings) -> DataFrame:
     """The columns of ``near_duplicate_groups`` and ``text_id``, the ``xxhash64`` of the text."""
     ship_package(docs.sparkSession)
@@ -148,27 +230,21 @@ def _grouped(docs: DataFrame, s: NearDuplicateSettings) -> DataFrame:
     classes = staged(signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min(_document()).alias("first"), F.first("n_shingles").alias("n_shingles"),
         F.first("band_keys").alias("band_keys")).select("set_id", "first.*", "n_shingles", "band_keys"), "classes")
-    members = classes.select("doc_id", "text_id", "n_shingles", F.explode("band_keys").alias("bucket"))
+    members = classes.select(_document().alias("node"), "n_shingles", F.explode("band_keys").alias("bucket"))
     buckets = (members.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"),
-                    F.expr("bit_xor(xxhash64(doc_id, text_id))").alias("who"), F.min("doc_id").alias("low"))
+                    F.expr("bit_xor(xxhash64(node))").alias("who"), F.min("node").alias("pivot"))
                .where("n > 1")
-               .groupBy("n", "size", "who", "low").agg(F.min("bucket").alias("bucket"))
-               .select("bucket", F.ceil(F.greatest(F.col("n") / s.block_rows, F.col("size") / s.block_shingles))
-                       .cast("int").alias("blocks")))
-    # Block b of a bucket takes part in the pairs (min(b, i), max(b, i)) for every block i.
-    met = staged(members.join(buckets, "bucket")
-                 .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id, text_id, 7), blocks) as int)"))
-                 .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-                 .select("bucket", "doc_id", "text_id", F.least("own", "other").alias("i"),
-                         F.greatest("own", "other").alias("j")), "buckets")
-
-    run, schema = _full_sets(s.width)
-    document = ["doc_id", "text_id"]
-    sets = docs.join(met.select(document).distinct(), document, "left_semi").mapInArrow(run, schema)
-    links = (met.join(sets, document).groupBy("bucket", "i", "j")
-             .applyInArrow(_block_links(s.percent), "a_doc long, a_text long, b_doc long, b_text long"))
-    groups = connected_components(links.select(_document("a_doc", "a_text").alias("a"), _document("b_doc", "b_text").alias("b")))
+               .groupBy("n", "size", "who", "pivot").agg(F.min("bucket").alias("bucket")))
+    met = staged(members.join(buckets.select("bucket", "pivot"), "bucket"), "buckets")
+
+    run, schema = _full_sets(s.width, docs.sparkSession.sparkContext.broadcast(_text_bitmap(met.select("node.text_id"))))
+    sets = staged(docs.mapInArrow(run, schema).join(met.select("node.*").distinct(), ["doc_id", "text_id"], "left_semi")
+                  .dropDuplicates(["doc_id", "text_id"]).select(_document().alias("node"), "shingles"), "full-sets")
+    links = _links_to_pivots(met, sets, s)
+    groups = connected_components(links)
+    links = groups.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(_remaining_links(met, groups, sets, s))
+    groups = connected_components(links)
 
     component = (classes.select("set_id", _document().alias("node")).join(groups, "node", "left")
                  .select("set_id", F.coalesce("root", "node").alias("first")))
