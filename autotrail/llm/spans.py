@@ -8,7 +8,8 @@ linear in the length of a run.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,29 @@ def run_start(characters: str) -> str:
     return rf"(?:\G|(?<![{characters}]))"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of a non-empty array of whole numbers the combination (sum, maximum) of those before it; 0 first.
+
+    Appending to an array copies it. So blocks of about the root of its size are
+    taken one by one, then the blocks' totals: n elements take n * sqrt(n) copies.
+    """
+    nothing = F.array(F.lit(0))
+    add = lambda done, value: F.concat(done, F.array(combine(F.element_at(done, -1), value)))
+    size = F.ceil(F.sqrt(F.size(values))).cast("int")
+    starts = lambda n: F.sequence(F.lit(0), F.size(values) - 1, n)
+    blocks = let(size, lambda n: F.transform(starts(n), lambda i: F.aggregate(F.slice(values, i + 1, n), nothing, add)))
+    with_totals = lambda done: F.struct(done.alias("done"), F.aggregate(
+        F.transform(done, lambda b: F.element_at(b, -1)), nothing, add).alias("before"))
+    return let(let(blocks, with_totals), lambda both: F.flatten(F.transform(
+        both["done"], lambda block, i: F.transform(F.slice(block, 1, F.size(block) - 1),
+                                                   lambda value: combine(F.get(both["before"], i), value)))))
+
+
 def with_matches(df: DataFrame, patterns: Mapping[str, str], only_if: Mapping[str, Column] | None = None) -> DataFrame:
     """Add for each pattern a column of its leftmost non-overlapping matches in ``text`` (type ``MATCH``).
 
@@ -37,18 +61,16 @@ def with_matches(df: DataFrame, patterns: Mapping[str, str], only_if: Mapping[st
     def found(name: str) -> Column:
         pieces, hits = F.col(f"_cut_{name}"), F.col(f"_hit_{name}")
 
-        def add(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(pieces[i])
-            stop = start + F.length(hits[i])
-            match = F.struct(start.alias("start"), stop.alias("stop"), hits[i].alias("hit"),
-                             F.right(pieces[i], F.lit(CONTEXT)).alias("before"),
-                             F.left(pieces[i + 1], F.lit(CONTEXT)).alias("after"))
-            return F.struct(stop.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+        def match(hit: Column, i: Column, before: Column) -> Column:
+            start = F.get(before, i) + F.length(F.get(pieces, i))
+            return F.struct(start.alias("start"), (start + F.length(hit)).alias("stop"), hit.alias("hit"),
+                            F.right(F.get(pieces, i), F.lit(CONTEXT)).alias("before"),
+                            F.left(F.get(pieces, i + 1), F.lit(CONTEXT)).alias("after"))
 
-        nothing = F.array().cast(MATCH)
-        state = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-        every = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), state, add, lambda s: s["found"])
-        return F.when(hits.isNotNull(), every).otherwise(nothing)
+        lengths = F.transform(hits, lambda hit, i: F.length(F.get(pieces, i)) + F.length(hit))
+        every = let(let(lengths, lambda n: running(n, operator.add)),
+                    lambda before: F.transform(hits, lambda hit, i: match(hit, i, before)))
+        return F.when(F.size(hits) > 0, every.cast(MATCH)).otherwise(F.array().cast(MATCH))
 
     return (df.withColumns({n: found(n) for n in patterns})
             .drop(*[f"_{part}_{n}" for n in patterns for part in ("cut", "hit")]))
@@ -61,13 +83,16 @@ def span_list(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; ``spans`` ascend by start and may overlap."""
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        more = F.array(gap, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(state["at"], s["stop"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["parts"], more))
-                        .otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    cut = lambda letters, start, stop: F.array_join(F.slice(letters, start + 1, stop - start), "")
+
+    def build(parts: Column) -> Column:
+        letters, before = parts["letters"], parts["before"]
+        shown = F.transform(spans, lambda s, i: F.when(
+            s["start"] >= F.get(before, i), F.concat(cut(letters, F.get(before, i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
+            .otherwise(""))
+        end = F.greatest(F.element_at(before, -1), F.element_at(spans, -1)["stop"])
+        return F.concat(F.array_join(shown, ""), cut(letters, end, F.size(letters)))
+
+    stops = F.transform(spans, lambda s: s["stop"])
+    parts = F.struct(F.split(text, "").alias("letters"), let(stops, lambda n: running(n, F.greatest)).alias("before"))
+    return F.when(F.size(spans) > 0, let(parts, build)).otherwise(text)
