@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,6 +43,11 @@ _DOCS_PER_STEP = 200
 _ID_BYTES = 4
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether a letter is last also in the form that tokenizers see: some letters turn into a letter and a mark there."""
+    return word[-1:].isalpha() and (word.isascii() or normalize("NFC", word[-1].lower())[-1].isalpha())
+
+
 class WordIds(dict):
     """Little-endian 32-bit ids of each word, found when first asked for.
 
@@ -71,7 +77,7 @@ class WordIds(dict):
 
     def _find(self, word: str) -> bytes:
         plain = word.lower() if word.isascii() and "<" not in word else word
-        if plain[-1:] in (",", ".") and plain[-2:-1].isalpha() and "<" not in plain:
+        if plain[-1:] in (",", ".") and _ends_in_letter(plain[:-1]) and "<" not in plain:
             return self[plain[:-1]] + self[plain[-1]]
         if plain != word:
             return self[plain]
