@@ -6,7 +6,8 @@ exactly one: a piece may follow another only if merging their joined text gives
 these two again, and every segmentation in which all neighbours may follow each
 other is the one that merging finds. The states of a prefix don't depend on what
 follows, so words are sorted and walked as a trie, depth first: each word starts
-from the states it shares with the one before.
+from the states it shares with the one before. The vocabulary is a trie as well. It
+is walked along, so only texts that begin a piece are looked at.
 
 Pieces never continue past a word's end into the next word's mark, so a text's
 ids are those of its marked words.
@@ -15,12 +16,15 @@ ids are those of its marked words.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from math import inf
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _ID_BYTES = 4
+_Edges = tuple[list[tuple[str, float]], list[tuple[str, float]]]
 
 
 @dataclass
@@ -30,14 +34,20 @@ class PieceModel:
     scores: dict[str, tuple[int, float]]
     byte_ids: list[int]
     cached_words: int = 600_000
-    _longest: int = 0
-    _follows: dict[tuple[str, str], bool] = field(default_factory=dict)
+    _trie: dict = field(default_factory=dict)
+    _follows: dict[str, dict[str, bool]] = field(default_factory=lambda: defaultdict(dict))
+    _known_pairs: int = 0
+    _edges: dict[str, _Edges | None] = field(default_factory=dict)
     _ids: dict[str, bytes] = field(default_factory=dict)
     _texts: dict[int, bytes] = field(default_factory=dict)
     _codes: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self._longest = max(map(len, self.scores), default=1)
+        for piece in self.scores:
+            node = self._trie
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = piece
         self._texts = {i: piece.replace(MARK, " ").encode() for piece, (i, _) in self.scores.items()}
         self._texts |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
         self._codes = {piece: i.to_bytes(_ID_BYTES, "little") for piece, (i, _) in self.scores.items()}
@@ -52,47 +62,103 @@ class PieceModel:
                   if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         return cls(scores, [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)])
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge the characters of a short text: the best-scored pair first, the leftmost of equals."""
+    def _merged(self, text: str) -> tuple[list[str], _Edges]:
+        """Merge the characters of a short text: the best-scored pair first, the leftmost of equals.
+
+        Also gives what its first and last part were in turn, and the rank at which each arose.
+        """
         parts = list(text)
+        firsts, lasts = [(parts[0], -inf)], [(parts[-1], -inf)]
         while len(parts) > 1:
             pairs = [(-self.scores[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
             if not pairs:
                 break
-            at = min(pairs)[1]
+            rank, at = min(pairs)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            if at == 0:
+                firsts.append((parts[0], rank))
+            if at == len(parts) - 1:
+                lasts.append((parts[-1], rank))
+        return parts, (firsts, lasts)
+
+    def _edges_of(self, piece: str) -> _Edges | None:
+        """How a piece arises at its ends; None if merging doesn't give it."""
+        if piece not in self._edges:
+            parts, edges = self._merged(piece)
+            self._edges[piece] = edges if len(parts) == 1 else None
+        return self._edges[piece]
+
+    def _stay_apart(self, last: str, piece: str) -> bool:
+        """Whether merging the joined text of two pieces gives these two again.
+
+        Each grows as it would alone until a part at the end of one joins a part at
+        the start of the other. That happens if this pair ranks before the next
+        merge on either side; of equal pairs the left one is merged first.
+        """
+        left, right = self._edges_of(last), self._edges_of(piece)
+        if left is None or right is None:
+            return False
+        lasts, firsts = left[1], right[0]
+        if any(a[1] > b[1] for edge in (lasts, firsts) for a, b in zip(edge, edge[1:])):
+            return self._merged(last + piece)[0] == [last, piece]
+        i = j = 0
+        while True:
+            next_left = lasts[i + 1][1] if i + 1 < len(lasts) else inf
+            next_right = firsts[j + 1][1] if j + 1 < len(firsts) else inf
+            joined = self.scores.get(lasts[i][0] + firsts[j][0])
+            if joined and -joined[1] < next_left and -joined[1] <= next_right:
+                return False
+            if next_left == next_right == inf:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
 
     def _may_follow(self, last: str, piece: str) -> bool:
-        known = self._follows.get((last, piece))
-        if known is None:
-            if len(self._follows) > 300_000:
-                self._follows.clear()
-            known = self._merged(last + piece) == ([last, piece] if last else [piece])
-            self._follows[last, piece] = known
-        return known
+        if self._known_pairs > 1_000_000:
+            for known in self._follows.values():
+                known.clear()
+            self._known_pairs = 0
+        fits = self._stay_apart(last, piece) if last else self._edges_of(piece) is not None
+        self._follows[last][piece] = fits
+        self._known_pairs += 1
+        return fits
 
     def segment(self, words: Iterable[str]) -> dict[str, list[str]]:
         """Pieces of each distinct word; characters outside the vocabulary stand alone."""
         out, before, last = {}, "", [""]
-        scores, follows, longest = self.scores, self._follows, self._longest
+        follows, trie = self._follows, self._trie
+        # Per length of prefix: where each piece that has begun stands in the vocabulary, what
+        # may follow the piece before it, and that piece; the earliest begun first.
+        begun = [[(trie, follows[""], "")]]
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in scores or start == end - 1:
-                        fits = follows.get((last[start], piece))
-                        if fits or fits is None and self._may_follow(last[start], piece):
-                            last.append(piece)
-                            break
-                else:
-                    raise ValueError(f"no segmentation of {word[:end]!r}")
+            del last[shared + 1:], begun[shared + 1:]
+            for letter in word[shared:]:
+                going_on, found = [], None
+                for node, known, previous in begun[-1]:
+                    node = node.get(letter)
+                    if node is None:
+                        continue
+                    if len(node) > 1 or "" not in node:
+                        going_on.append((node, known, previous))
+                    if found is None and "" in node:
+                        piece = node[""]
+                        fits = known.get(piece)
+                        if fits or fits is None and self._may_follow(previous, piece):
+                            found = piece
+                if found is None:
+                    if letter in self.scores or not self._may_follow(last[-1], letter):
+                        raise ValueError(f"no segmentation of {word!r}")
+                    found = letter
+                last.append(found)
+                going_on.append((trie, follows[found], found))
+                begun.append(going_on)
             pieces, end = [], len(word)
             while end:
                 pieces.append(last[end])

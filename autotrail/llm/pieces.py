@@ -34,7 +34,10 @@ def _decode(model: Broadcast):
         for whole in batches:
             for at in range(0, len(whole), _DOCS_PER_STEP):
                 batch = whole.slice(at, _DOCS_PER_STEP)
-                texts = [None if ids is None else model.value.decode(ids) for ids in batch["ids"].to_pylist()]
+                lists = batch["ids"]
+                ids, ends = lists.flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts = [model.value.decode(ids[start:end]) if there else None
+                         for start, end, there in zip([0, *ends], ends, lists.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  names=[*batch.schema.names, "decoded"])
 
