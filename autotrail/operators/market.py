@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autotrail.operators.ordering import global_position
 from autotrail.schema import KEY
 
 # A popular model can hold a large share of all listings: its rows join their
@@ -64,3 +70,64 @@ def stale_listings(listings: DataFrame, sightings: DataFrame, days: int = 30) ->
             .withColumn("last_seen", F.greatest("last_updated", "_seen"))
             .select(KEY, "make", "model", "price", "last_updated", "last_seen",
                     (F.col("last_seen") <= limit).alias("gone")))
+
+
+def time_to_sell(listings: DataFrame, sightings: DataFrame, days: int = 30) -> DataFrame:
+    """Per make and model: listings still on offer, those gone, and the median days these were on offer.
+
+    Gone is what :func:`stale_listings` says. A listing was posted at the earliest time
+    known of it. NULL is a make or model of its own.
+    """
+    gone = stale_listings(listings, sightings, days).where("gone").select(KEY, "last_seen")
+    first = sightings.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min("seen_at").alias("_first"))
+    posted = F.least("added", "last_updated", "_first")
+    offered = (F.unix_micros("last_seen") - F.unix_micros(posted)) / F.lit(86_400_000_000.0)
+    sold = (listings.select(KEY, "added", "last_updated").join(gone, KEY).join(first, KEY, "left")
+            .select(KEY, offered.alias("_days")))
+    return (listings.select(KEY, "make", "model").join(sold, KEY, "left").groupBy("make", "model")
+            .agg((F.count("*") - F.count("_days")).alias("on_offer"), F.count("_days").alias("gone"),
+                 F.median("_days").alias("median_days")))
+
+
+@dataclass(frozen=True)
+class Search:
+    """What a buyer looks for: values that columns equal, and inclusive limits."""
+
+    equal: Mapping[str, str] = field(default_factory=dict)
+    least: Mapping[str, int] = field(default_factory=dict)
+    most: Mapping[str, int] = field(default_factory=dict)
+
+    def matches(self) -> Column:
+        """True for a listing that meets every condition; NULL meets none."""
+        return reduce(and_, [*(F.col(c) == v for c, v in self.equal.items()), *(F.col(c) >= v for c, v in self.least.items()),
+                             *(F.col(c) <= v for c, v in self.most.items())], F.lit(True))
+
+
+def search_listings(listings: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
+    """The listings that each search finds, with their ``rank`` in it: cheapest first, without a price last.
+
+    One scan answers all searches. Listings are numbered within price ranges, so a
+    search that finds very many doesn't order them in one task.
+    """
+    names = F.array_compact(F.array(*[F.when(s.matches(), F.lit(name)) for name, s in searches.items()]))
+    found = listings.select(F.explode(names).alias("search"), KEY, "make", "model", "year", "mileage", "price", "location")
+    buckets = {"_found_by": F.col("search"), "_unpriced": F.col("price").isNull(),
+               "_range": F.coalesce(F.floor(F.col("price") / 1000), F.lit(0))}
+    order = [F.col("price").asc_nulls_last(), F.col(KEY)]
+    before = F.coalesce(F.sum("count").over(Window.orderBy("search").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = found.groupBy("search").count().select("search", before.alias("_start"))
+    return (global_position(found, buckets, order, "_place").join(starts, "search")
+            .select("search", (F.col("_place") - F.col("_start")).cast("int").alias("rank"),
+                    KEY, "make", "model", "year", "mileage", "price", "location"))
+
+
+def changed_listings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that are new or differ from ``before``, with ``is_new`` and the names of the ``changed`` columns.
+
+    For a new listing, these are all columns that have a value. NULL equals only NULL.
+    """
+    others = [c for c in after.columns if c != KEY]
+    old = before.select(KEY, F.struct(*others).alias("_old"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_old")[c]), F.lit(c)) for c in others]))
+    return (after.join(old, KEY, "left").withColumn("is_new", F.col("_old").isNull()).withColumn("changed", changed)
+            .where(F.col("is_new") | (F.size("changed") > 0)).drop("_old"))

@@ -307,3 +307,24 @@ APPLY_LATE_BATCH_SQL = f"""WITH late AS (
 state AS ({_final_state()})
 SELECT listingId, price, mileage, last_updated FROM state
 WHERE listingId IN (SELECT listingId FROM payload)"""
+
+
+TIME_TO_SELL_SQL = """WITH times AS (SELECT last_updated AS t FROM listings UNION ALL SELECT seen_at FROM sighting_log),
+latest AS (SELECT max(t) - INTERVAL 720 HOUR AS lim FROM times),
+seen AS (SELECT listingId, min(seen_at) AS first_seen, max(seen_at) AS latest_seen FROM sighting_log GROUP BY listingId),
+cars AS (SELECT make, model, greatest(last_updated, latest_seen) AS last_seen,
+    least(added, last_updated, first_seen) AS posted
+  FROM listings LEFT JOIN seen USING (listingId)),
+aged AS (SELECT make, model, last_seen <= lim AS gone, epoch_us(last_seen) - epoch_us(posted) AS us FROM cars, latest)
+SELECT make, model, count(*) FILTER (WHERE NOT gone) AS on_offer, count(*) FILTER (WHERE gone) AS gone,
+  median(us / 86400000000.0) FILTER (WHERE gone) AS median_days
+FROM aged GROUP BY make, model"""
+
+SEARCH_LISTINGS_SQL = """WITH found AS (
+  SELECT 'budget' AS search, * FROM listings WHERE price BETWEEN 20000 AND 60000 AND mileage <= 80000
+  UNION ALL SELECT 'family', * FROM listings
+    WHERE bodyType = 'SUV' AND transmissionType = 'Automatic Transmission' AND fuelType = 'Petrol'
+  UNION ALL SELECT 'nearby', * FROM listings WHERE location = 'Sand Gate, Emberlyn' AND year >= 2015
+  UNION ALL SELECT 'model', * FROM listings WHERE make = 'Aurex' AND model = 'Arbor' AND price <= 100000)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY price NULLS LAST, listingId) AS INTEGER) AS rank,
+  listingId, make, model, year, mileage, price, location FROM found"""

@@ -23,7 +23,7 @@ from autotrail.operators.ordering import write_ranked
 from autotrail.plans import collect, load as loader
 from autotrail.plans.store import TableStore
 from autotrail.schema import HISTORY, KEY, LISTINGS
-from autotrail.session import read_table, use_utc, work_folder
+from autotrail.session import read_table, use_utc, work_folder, written
 from autotrail.sources import batches as batch_io
 from autotrail.sources import exports, pages as page_io
 from autotrail.sources.tables import scan_listings as _scan_listings
@@ -108,6 +108,24 @@ def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.stale_listings(_listings(spark, data_dir), _t(spark, data_dir, "sighting_log"))
 
 
+def time_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the listings of each make and model stay on offer."""
+    return market.time_to_sell(_listings(spark, data_dir), _t(spark, data_dir, "sighting_log"))
+
+
+EXAMPLE_SEARCHES = {
+    "budget": market.Search(least={"price": 20000}, most={"price": 60000, "mileage": 80000}),
+    "family": market.Search({"bodyType": "SUV", "transmissionType": "Automatic Transmission", "fuelType": "Petrol"}),
+    "nearby": market.Search({"location": "Sand Gate, Emberlyn"}, least={"year": 2015}),
+    "model": market.Search({"make": "Aurex", "model": "Arbor"}, most={"price": 100000}),
+}
+
+
+def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to four typical buyers' searches, cheapest car first."""
+    return market.search_listings(_listings(spark, data_dir), EXAMPLE_SEARCHES)
+
+
 def ranked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price-history and models-per-make reports, each written in order, with their ranks."""
     folder = work_folder(spark, "ranked")
@@ -243,6 +261,14 @@ def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_store(spark, data_dir).read("listings")
 
 
+def publish_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that a load adds or changes, written for copies elsewhere to take over."""
+    store = new_store(spark, data_dir, "changes")
+    before = store.current()
+    loaded = loader.load_batches(store, _t(spark, data_dir, "batch_files"), _records(spark, data_dir)).version
+    return written(market.changed_listings(store.read("listings", before), store.read("listings", loaded)), "listing-changes")
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded file: new, updated, unchanged and skipped records."""
     return _loaded_store(spark, data_dir).read("load_summary")

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["search_feeds", "result_pages", "batch_files", "batch_records", "listings",
-          "listing_history", "load_ledger"]
+          "listing_history", "sighting_log", "load_ledger"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -47,3 +47,11 @@ def test_repair_drops_repeats_across_id_ranges(spark):
     fixed = repair.repaired_history(repair.label_history(cars, history, bucket_ids=3))
     assert _tuples(fixed.select("history_id", "listingId")) == [(1, "a"), (3, None), (8, "a"), (9, None)]
     assert _tuples(repair.repaired_history(repair.label_history(cars, fixed))) == _tuples(fixed)
+
+
+def test_changed_listings_name_what_differs(spark):
+    schema = "listingId string, price long, title string"
+    before = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), ("c", 3, None)], schema)
+    after = spark.createDataFrame([("a", 2, "x"), ("b", None, "y"), ("c", None, "z"), ("d", 4, None)], schema)
+    assert _tuples(market.changed_listings(before, after)) == [
+        ("a", 2, "x", False, ["price"]), ("c", None, "z", False, ["price", "title"]), ("d", 4, None, True, ["price"])]

@@ -44,6 +44,8 @@ CASES = {
     "history_after_load": job_sql.HISTORY_AFTER_LOAD_SQL,
     "price_history_after_load": job_sql.PRICE_HISTORY_AFTER_LOAD_SQL,
     "apply_late_batch": job_sql.APPLY_LATE_BATCH_SQL,
+    "time_to_sell": job_sql.TIME_TO_SELL_SQL,
+    "search_listings": job_sql.SEARCH_LISTINGS_SQL,
 }
 
 
