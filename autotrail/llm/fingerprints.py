@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 GROUPS = 4
 SLOTS_PER_GROUP = 8
-_SPACE = r" \t\n\x0b\f\r"
+_SPACE = r" \t\n\u000b\u000c\r"
 _SAMPLE_BITS = 26
 
 
@@ -46,7 +46,7 @@ def weighted_words(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     White space (ASCII) parts words, and a text without words has one empty word.
     """
-    words = f"split(translate(trim(BOTH '{_SPACE}' FROM coalesce(text, '')), '{_SPACE[1:]}', '     '), ' ')"
+    words = f"split(trim(BOTH '{_SPACE}' FROM coalesce(text, '')), '[{_SPACE}]+')"
     # Equal hashes lie together once sorted. An outer explode, since Spark would repeat the steps
     # before an inner one for every element.
     return (docs.select(*keys, F.expr(f"sort_array(transform({words}, w -> xxhash64(w)))").alias("_words"))

@@ -124,6 +124,10 @@ class TokenLinks:
             if word in before:
                 known[word] = before[word]
                 continue
+            if word[1:2].isspace() or word[-1].isspace():
+                # Only the ends of a text have these. Beside other words, tokens could run over several spaces.
+                self._align_words([word])
+                continue
             chunk.append(word)
             size += len(word)
             if size > _CHARS_PER_CALL:
