@@ -14,7 +14,7 @@ def test_words_are_counted(spark):
     texts = ["a b a\tc\n\nb a ", None, "", " \n", "é", "x " * 3000]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     got = weighted_words(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).groupBy("doc_id").agg(F.sort_array(F.collect_list("weight"))).collect()
-    assert dict(map(tuple, got)) == {0: [1, 1, 2, 3], 1: [1], 2: [1], 3: [1], 4: [1], 5: [3000]}
+    assert dict(map(tuple, got)) == {0: [1, 2, 3], 1: [1], 2: [1], 3: [1], 4: [1], 5: [3000]}
 
 
 def test_likeness_estimates_generalised_jaccard(spark):
