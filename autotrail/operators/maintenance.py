@@ -105,18 +105,15 @@ def purge_tables(store: TableStore, order: list[str]) -> DataFrame:
 def storage_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Per table: rows, data files and size in MB (3 decimals), largest first.
 
-    Sizes come from each scanned file's metadata, in one pass over the table.
+    Files are counted from the folder's listing, so those without rows count too.
     """
     parts = []
     for name, path in tables.items():
-        df = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("p"),
-                                             F.col("_metadata.file_size").alias("s"))
-        per_file = df.groupBy("p", "s").agg(F.count("*").alias("n"))
-        parts.append(per_file.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-            F.count("p").alias("files"),
-            F.round(F.coalesce(F.sum("s"), F.lit(0)) / 1048576.0, 3).alias("size_mb"),
-        ).select(F.lit(name).alias("table_name"), "rows", "files", "size_mb"))
+        rows = spark.read.parquet(path).agg(F.count("*").alias("rows"))
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .agg(F.count("length").alias("files"), F.round(F.coalesce(F.sum("length"), F.lit(0)) / 1048576.0, 3).alias("size_mb")))
+        # One row each.
+        parts.append(rows.crossJoin(files).select(F.lit(name).alias("table_name"), "rows", "files", "size_mb"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -140,3 +140,15 @@ def test_archive_and_dead_letters(spark):
         "page_id", "url", "fetched_at", "html", F.lit("fetch_failed").alias("status"))
     pages.quarantine_pages(failed, dead)
     assert pages.quarantine_pages(failed, dead).count() == 2
+
+
+def test_storage_report_counts_files_without_rows(spark, tmp_path):
+    from autotrail.operators.maintenance import storage_report
+
+    small, large = str(tmp_path / "small"), str(tmp_path / "large")
+    spark.range(0, 3, 1, 1).write.parquet(small)
+    spark.range(0, 3, 1, 1).where("id < 0").write.mode("append").parquet(small)
+    spark.range(0, 100_000, 1, 2).write.parquet(large)
+    size = lambda folder: round(sum(f.stat().st_size for f in (tmp_path / folder).glob("*.parquet")) / 1048576, 3)
+    assert [tuple(r) for r in storage_report(spark, {"small": small, "large": large}).collect()] == [
+        ("large", 100_000, 2, size("large")), ("small", 3, 2, size("small"))]
