@@ -7,7 +7,6 @@ never by overwriting the folder being read.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,72 +33,24 @@ def evolve_listings_schema(listings: DataFrame) -> DataFrame:
     return listings.select(*cols)
 
 
-def publish_evolved(spark: SparkSession, listings: DataFrame, folder: str) -> DataFrame:
-    """Write the evolved table as a new version and read it back from there."""
-    evolve_listings_schema(listings).write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder).select(*EVOLVED_ORDER)
+def compact_listings(store: TableStore, cluster_by: list[str] = CLUSTER_COLUMNS) -> DataFrame:
+    """Rewrite the state into few, large files and switch readers to them.
 
-
-def compact_table(spark: SparkSession, table: DataFrame, folder: str,
-                  cluster_by: list[str] = CLUSTER_COLUMNS, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite a table range-clustered on ``cluster_by`` into few large files.
-
-    Range partitioning plus a sort within partitions keeps equal keys together,
-    so Parquet min/max statistics can skip row groups for filters on them.
+    Each part is sorted by ``cluster_by``, so Parquet's statistics can skip row
+    groups for filters on these columns.
     """
-    files = max(1, math.ceil(table.count() / rows_per_file))
-    (table.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
-     .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(folder))
-    return spark.read.schema(table.schema).parquet(folder)
-
-
-def publish_rewrite(store: TableStore, name: str, rewritten: DataFrame,
-                    note: str) -> DataFrame:
-    """Write a rewritten table as the next version of ``name`` and switch readers to it.
-
-    The old folders stay untouched until nothing reads them; readers of the
-    store see either the old or the new version, never a mix.
-    """
-    v = store.current()
-    path = store.write(rewritten, name, v.number + 1)
-    tables = {k: list(p) for k, p in v.tables.items()}
-    tables[name] = [path]
-    store.commit(tables, {**v.notes, "rewrote": f"{name}: {note}"}, v.number + 1)
-    return store.read(name)
-
-
-def compact_in_store(store: TableStore, name: str = "listings",
-                     cluster_by: list[str] = CLUSTER_COLUMNS, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Compact a store table clustered on ``cluster_by`` and publish it."""
-    table = store.read(name)
-    files = max(1, math.ceil(table.count() / rows_per_file))
-    # The key comes last, so that a popular model can spread over several files.
-    clustered = table.repartitionByRange(files, *cluster_by, KEY).sortWithinPartitions(*cluster_by)
-    return publish_rewrite(store, name, clustered, "compacted by " + ", ".join(cluster_by))
+    return store.publish("listings", store.read("listings"), cluster_by)
 
 
 def purge_tables(store: TableStore, order: list[str]) -> DataFrame:
-    """Publish an empty next version of each table, in the given order.
+    """Publish an empty next version of each table, in the given order; return their row counts.
 
     Children come first (history before state), so no version ever has history
     rows whose listing is gone while the state still exists.
     """
-    spark = store.spark
-    counts = []
-    for name in order:
-        v = store.current()
-        empty = store.read(name, v).limit(0)
-        path = store.write(empty, name, v.number + 1)
-        tables = {k: list(p) for k, p in v.tables.items()}
-        tables[name] = [path]
-        store.commit(tables, {"purged": name})
-        counts.append(name)
-    rows = None
-    for name in counts:
-        df = store.read(name).agg(F.count("*").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        rows = df if rows is None else rows.unionByName(df)
-    return rows if rows is not None else spark.createDataFrame([], "table_name string, rows bigint")
+    counts = [store.publish(name, store.read(name).limit(0)).agg(F.count("*").alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name in order]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def storage_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -149,17 +100,14 @@ def reclaim_space(store: TableStore, names: list[str]) -> DataFrame:
     Per table: rows after the clean-up, data files still stored but not used,
     and the size in MB of the table's deleted files.
     """
-    def unused() -> DataFrame:
-        # Staged files are steps on the way to the next state.
-        table = F.when(F.col("path").contains("/_staging/"), "listings").otherwise(
-            F.regexp_extract("path", r"([^/]+)/v\d+-\w+/[^/]+$", 1))
-        return (store.stored_files().where(~F.col("used")).groupBy(table.alias("table_name"))
-                .agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
-
-    before = {r["table_name"]: r["bytes"] for r in unused().where(F.col("table_name").isin(names)).collect()}
+    def unused() -> dict[str, tuple[int, int]]:
+        totals = store.unused_files().groupBy("table_name").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        return {r.table_name: (r.files, r.bytes) for r in totals.collect()}
+
+    before = unused()
     store.reclaim()
     left = unused()
-    rows = [store.read(n).agg(F.count("*").alias("rows")).select(
-        F.lit(n).alias("table_name"), "rows", F.lit(before.get(n, 0) / 1048576).alias("freed_mb")) for n in names]
-    return (reduce(DataFrame.unionByName, rows).join(left, "table_name", "left")
-            .select("table_name", "rows", F.coalesce("files", F.lit(0)).cast("long").alias("unused_files"), "freed_mb"))
+    size = lambda found, name: found.get(name, (0, 0))
+    return reduce(DataFrame.unionByName, [store.read(n).agg(F.count("*").alias("rows")).select(
+        F.lit(n).alias("table_name"), "rows", F.lit(size(left, n)[0]).cast("long").alias("unused_files"),
+        F.lit((size(before, n)[1] - size(left, n)[1]) / 1048576).alias("freed_mb")) for n in names])

@@ -242,9 +242,9 @@ def new_store(spark: SparkSession, data_dir: str, label: str = "store") -> Table
     use_utc(spark)
     store = TableStore(spark, work_folder(spark, label))
     store.create({
-        "listings": [os.path.join(data_dir, "listings.parquet")],
-        "listing_history": [os.path.join(data_dir, "listing_history.parquet")],
-        "load_ledger": [os.path.join(data_dir, "load_ledger.parquet")],
+        "listings": os.path.join(data_dir, "listings.parquet"),
+        "listing_history": os.path.join(data_dir, "listing_history.parquet"),
+        "load_ledger": os.path.join(data_dir, "load_ledger.parquet"),
     })
     return store
 
@@ -323,10 +323,9 @@ def apply_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- publication ---------------------------------------------------------------
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A JSON document per listing with ISO dates and explicit nulls, written and read back."""
-    path = work_folder(spark, "snapshot")
-    exports.write_snapshot(_listings(spark, data_dir), path)
-    return spark.read.parquet(path)
+    """A JSON document per listing with ISO dates and explicit nulls, in place of the last snapshot."""
+    store = new_store(spark, data_dir, "snapshot")
+    return store.publish("snapshot", exports.snapshot_documents(store.read("listings")))
 
 
 def export_listings_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,14 +340,13 @@ def export_listings_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_listings_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state rewritten into its next schema, published as a new table version."""
-    return maintenance.publish_evolved(spark, _listings(spark, data_dir),
-                                       work_folder(spark, "evolve"))
+    store = new_store(spark, data_dir, "evolve")
+    return store.publish("listings", maintenance.evolve_listings_schema(store.read("listings")))
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state compacted and clustered, published as the store's next version."""
-    store = new_store(spark, data_dir, "compact")
-    return maintenance.compact_in_store(store, "listings")
+    return maintenance.compact_listings(new_store(spark, data_dir, "compact"))
 
 
 def purge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,12 +370,10 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, data_dir, "repair")
     v = store.current()
-    number = v.number + 1
-    labelled = store.stage(repair.label_history(store.read("listings", v), store.read("listing_history", v)),
-                           "history-labels", number)
-    aside = store.write(labelled.where(F.col("problem").isNotNull()), "history_repairs", number)
-    history = store.write(repair.repaired_history(labelled), "listing_history", number)
-    store.commit({**v.tables, "listing_history": [history], "history_repairs": [aside]}, v.notes, number)
+    labelled = store.stage(repair.label_history(store.read("listings", v), store.read("listing_history", v)), "history-labels")
+    aside = store.write(labelled.where(F.col("problem").isNotNull()), "history_repairs")
+    history = store.write(repair.repaired_history(labelled), "listing_history")
+    store.commit(v, {"listing_history": history, "history_repairs": aside})
     return store.read("listing_history")
 
 
@@ -509,5 +505,5 @@ def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched pages taken all the way to the listing state, one batch per day."""
     use_utc(spark)
     store = TableStore(spark, work_folder(spark, "collect"))
-    store.create({"listings": [os.path.join(data_dir, "listings.parquet")]})
+    store.create({"listings": os.path.join(data_dir, "listings.parquet")})
     return collect.collect_and_load(store, _pages(spark, data_dir), work_folder(spark, "collected"))

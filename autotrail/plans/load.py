@@ -10,16 +10,17 @@ all, and a replay of a committed load finds nothing pending.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from autotrail.functions.time import batch_timestamp
 from autotrail.operators import merge
 from autotrail.plans.store import TableStore, Version
-from autotrail.schema import HISTORY, KEY
+from autotrail.schema import HISTORY, KEY, LISTINGS
 from autotrail.sources.exports import refresh_time, snapshot_documents
 
 # Columns of the fold that the load's outputs need; the rest is dropped before
@@ -84,12 +85,9 @@ def plan_files(files: DataFrame, ledger: DataFrame, before: datetime | None = No
     return FilePlan(load, stopped)
 
 
-def fold_files(listings: DataFrame, records: DataFrame, names: list[str],
-               settings: merge.FoldSettings = merge.DEFAULT_FOLD) -> tuple[DataFrame, DataFrame]:
-    """Records of ``names`` (pushed down to the scan) and their fold."""
-    recs = records.filter(F.col("batch_file").isin(names))
-    folded = merge.fold(listings, merge.payload(recs), settings)
-    return recs, folded
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with the columns of ``schema``; values that don't fit a type become NULL."""
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
@@ -99,67 +97,55 @@ def load_batches(store: TableStore, files: DataFrame, records: DataFrame,
                  always_refresh: bool = False) -> LoadOutcome:
     """Apply the pending files to the store and publish one new version.
 
-    Writes the new state, the appended history rows, the ledger rows of the
-    loaded files and their load summary, and, when no file stopped the load
-    (or ``always_refresh``), a fresh JSON snapshot; then commits them together.
+    Writes the parts of the state whose listings have records, the appended
+    history rows, the ledger rows of the loaded files and their load summary, and,
+    when no file stopped the load (or ``always_refresh``), a fresh JSON snapshot;
+    then commits them together.
     """
     spark = store.spark
     v = store.current()
-    listings = store.read("listings", v)
-    history = store.read("listing_history", v)
-    ledger = store.read("load_ledger", v)
-    plan = plan_files(files, ledger, before, max_files)
+    plan = plan_files(files, store.read("load_ledger", v), before, max_files)
     if not plan.load:
         return LoadOutcome(v, [], plan.stopped_at)
 
-    number = v.number + 1
-    recs, folded = fold_files(listings, records, plan.load, settings)
+    recs = records.filter(F.col("batch_file").isin(plan.load))
+    incoming = merge.payload(recs)
+    touched = [r.part for r in incoming.select(store.part_of(v).alias("part")).distinct().collect()]
+    stored = store.read("listings", v, touched)
+    listings = _typed(stored, LISTINGS)
     keep = _FOLD_KEEP + [f"_state_{c}" for c in merge.ATTRIBUTES]
-    folded = store.stage(folded.select(*keep), "fold", number)
+    folded = store.stage(merge.fold(listings, incoming, settings).select(*keep), "fold")
 
-    tables = {name: list(paths) for name, paths in v.tables.items()}
+    state = _typed(merge.merge_listings(listings, folded, materialised=True), stored.schema)
+    changed = {"listings": v.tables["listings"].with_parts_of(store.write(state, "listings", touched, v))}
 
-    state = merge.merge_listings(listings, folded, materialised=True)
-    state_path = store.write(state, "listings", number)
-    tables["listings"] = [state_path]
-
-    base_id = _max_history_id(v, history)
-    appended = merge.assign_history_ids(merge.build_history(folded), base_id=base_id)
-    history_path = store.write(appended.select(*HISTORY.fieldNames()), "listing_history", number)
-    tables["listing_history"] = tables.get("listing_history", []) + [history_path]
-    added = spark.read.schema(HISTORY).parquet(history_path).count()
+    base_id = _max_history_id(store, v)
+    appended = store.write(merge.assign_history_ids(merge.build_history(folded), base_id=base_id)
+                           .select(*HISTORY.fieldNames()), "listing_history")
+    last_id = base_id + store.rows("listing_history", appended, v).count()
+    changed["listing_history"] = v.tables["listing_history"].with_rows_of(replace(appended, last_id=last_id))
 
     when = loaded_at or datetime.now(timezone.utc)
     names = spark.createDataFrame([(n,) for n in plan.load], "batch_file string")
     ledger_rows = names.select("batch_file", F.lit(when).cast("timestamp").alias("loaded_at"))
-    tables["load_ledger"] = tables.get("load_ledger", []) + [
-        store.write(ledger_rows, "load_ledger", number)]
-
-    summary = merge.load_summary(recs, names, folded)
-    tables["load_summary"] = tables.get("load_summary", []) + [
-        store.write(summary, "load_summary", number)]
+    changed["load_ledger"] = v.tables["load_ledger"].with_rows_of(store.write(ledger_rows, "load_ledger"))
+    changed["load_summary"] = v.tables["load_summary"].with_rows_of(
+        store.write(merge.load_summary(recs, names, folded), "load_summary"))
 
     if plan.stopped_at is None or always_refresh:
-        fresh = spark.read.schema(store.read("listings", v).schema).parquet(state_path)
-        tables["snapshot"] = [store.write(snapshot_documents(fresh, refresh_time()),
-                                          "snapshot", number)]
-
-    version = store.commit(tables, {**v.notes, "loaded": ",".join(plan.load),
-                                    "stopped_at": plan.stopped_at or "",
-                                    "max_history_id": str(base_id + added)}, number)
-    return LoadOutcome(version, plan.load, plan.stopped_at)
+        fresh = store.rows("listings", changed["listings"], v)
+        changed["snapshot"] = store.write(snapshot_documents(fresh, refresh_time()), "snapshot")
+    return LoadOutcome(store.commit(v, changed), plan.load, plan.stopped_at)
 
 
-def _max_history_id(version: Version, history: DataFrame) -> int:
+def _max_history_id(store: TableStore, version: Version) -> int:
     """Largest stored history id: kept with each load's version, so only the
     first load of a store started from existing tables scans the history."""
-    known = version.notes.get("max_history_id")
-    if known:
-        return int(known)
-    top = history.agg(F.max("history_id").alias("m")).collect()[0]["m"]
-    return int(top or 0)
+    known = version.tables["listing_history"].last_id
+    if known is not None:
+        return known
+    return store.read("listing_history", version).agg(F.max("history_id")).first()[0] or 0
 
 
 def read_snapshot(store: TableStore, version: Version | None = None) -> DataFrame:
-    v = version or store.current()
-    return store.spark.read.parquet(*v.tables["snapshot"])
+    return store.read("snapshot", version)

@@ -63,10 +63,10 @@ def test_archive_takes_later_runs_and_can_be_extracted(spark, sf_small):
 
 def test_a_commit_that_died_does_not_block_the_next(spark):
     store = TableStore(spark, work_folder(spark, "store-test"))
-    store.create({})
+    first = store.create({})
     # What a crash during the commit of version 1 leaves behind.
-    os.makedirs(store.root.removeprefix("file:") + "/_log/0000000001/_temporary/0")
-    assert store.commit({"listings": []}).number == 1
+    os.makedirs(store.root.removeprefix("file:") + "/commits/_temporary/0")
+    assert store.commit(first, {"listings": first.tables["listings"]}).number == 1
     assert store.current().number == 1
 
 

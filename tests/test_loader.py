@@ -6,13 +6,17 @@ Listing ids, prices and titles are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from autotrail.operators import maintenance
 from autotrail.plans import load as loader
 from autotrail.plans.store import TableStore
 from autotrail.schema import BATCH_FILES, BATCH_RECORDS, RECORD_FIELDS
+from autotrail.sources.exports import snapshot_documents
 
 A, B, C, D = ("2025-01-01T08-00-00-5.json", "2025-01-02T08-00-00-3.json",
               "2025-01-03T08-00-00-2.json", "2025-01-04T08-00-00-0.json")
@@ -135,14 +139,12 @@ def test_uncommitted_write_is_invisible(spark, records):
     loader.load_batches(store, _files(spark, [A]), records)
     before = store.current()
     # A load that dies after writing its state folder but before its commit.
-    store.write(store.read("listings").limit(0), "listings", before.number + 1)
+    store.write(store.read("listings").limit(0), "listings")
     assert store.current().number == before.number
     assert _state(store) == _state(store) and len(_state(store)) == 3
 
 
 def test_load_laws_on_stored_tables(spark, sf_small):
-    from pyspark.sql import functions as F
-
     from autotrail.plans import jobs
 
     store = jobs.new_store(spark, sf_small, "laws")
@@ -175,3 +177,49 @@ def test_golden_sequence_on_the_chunked_path(spark, records):
     loader.load_batches(store, _files(spark, [A, B, C, D]), records, settings=settings)
     assert _state(store) == WANT_STATE
     assert _history(store) == WANT_HISTORY
+
+
+def _data_files(store):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(store.root) for f in files if f.endswith(".parquet")}
+
+
+def test_a_load_rewrites_only_the_parts_it_touches(spark, records):
+    store = _store(spark)
+    loader.load_batches(store, _files(spark, [A, B, C]), records)
+    before = {p.part: p.version for p in store.current().tables["listings"].parts}
+    late = "2025-02-01T08-00-00-1.json"
+    one = records.where(records.listingId == "a1").limit(1).withColumn("batch_file", F.lit(late)).withColumn("price", F.lit(1.0))
+    want = _state(store)
+    loader.load_batches(store, _files(spark, [A, B, C, late]), records.unionByName(one))
+    after = {p.part: p.version for p in store.current().tables["listings"].parts}
+    assert len(before) == len(after) == 16
+    assert len([p for p in before if before[p] != after[p]]) == 1
+    found = _state(store)
+    assert found["a1"][0] == 1 and {k: v for k, v in found.items() if k != "a1"} == {k: v for k, v in want.items() if k != "a1"}
+
+
+def test_reclaimed_space_and_new_columns_leave_loads_right(spark, records):
+    store = _store(spark)
+    loader.load_batches(store, _files(spark, [A, B]), records)
+    maintenance.compact_listings(store)
+    store.publish("listings", maintenance.evolve_listings_schema(store.read("listings")))
+    stored, read = _data_files(store), _state(store)
+    left = {r.table_name: r for r in maintenance.reclaim_space(store, ["listings", "listing_history"]).collect()}
+    assert left["listings"].unused_files == 0 and left["listings"].freed_mb > 0 and left["listing_history"].freed_mb == 0
+    assert left["listings"].rows == len(read) and _state(store) == read
+    assert _data_files(store) < stored
+    assert {r.freed_mb for r in maintenance.reclaim_space(store, ["listings", "listing_history"]).collect()} == {0}
+    # The state keeps its new columns, also in parts that later loads write.
+    loader.load_batches(store, _files(spark, [A, B, C, D]), records)
+    assert _state(store) == WANT_STATE and _history(store) == WANT_HISTORY
+    assert store.read("listings").columns == maintenance.EVOLVED_ORDER
+    assert dict(store.read("listings").dtypes)["cylinders"] == "int"
+
+
+def test_a_snapshot_replaces_the_last_one(spark, records):
+    store = _store(spark)
+    loader.load_batches(store, _files(spark, [A, B, C, D]), records)
+    old = store.current()
+    few = store.read("listings").where("listingId = 'a1'")
+    assert [r.listingId for r in store.publish("snapshot", snapshot_documents(few)).collect()] == ["a1"]
+    assert loader.read_snapshot(store, old).count() == len(WANT_STATE)

@@ -100,8 +100,6 @@ def test_evolve_compact_integrity_purge(spark):
     assert evolved.columns[:4] == ["listingId", "make", "model", "spec"]
     cyl = {r.listingId: r.cylinders for r in evolved.collect()}
     assert cyl == {"a1": 6, "b2": None}
-    compacted = maintenance.compact_table(spark, listings, os.path.join(tempfile.mkdtemp(), "c"))
-    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, listings.collect()))
 
     dup = listings.unionByName(listings.limit(1))
     history = spark.createDataFrame(
@@ -116,7 +114,9 @@ def test_evolve_compact_integrity_purge(spark):
     lpath, hpath = os.path.join(root, "l0"), os.path.join(root, "h0")
     listings.write.parquet(lpath)
     history.write.parquet(hpath)
-    store.create({"listings": [lpath], "listing_history": [hpath]})
+    store.create({"listings": lpath, "listing_history": hpath})
+    compacted = maintenance.compact_listings(store)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, listings.collect()))
     purged = {r.table_name: r.rows for r in maintenance.purge_tables(
         store, ["listing_history", "listings"]).collect()}
     assert purged == {"listing_history": 0, "listings": 0}
