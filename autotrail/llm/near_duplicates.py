@@ -31,7 +31,7 @@ from xxhash import xxh3_128_hexdigest
 
 from autotrail.llm.components import connected_components
 from autotrail.llm.shingles import band_keys, shingle_set, signatures
-from autotrail.llm.tables import staged
+from autotrail.llm.tables import free_prefix, staged
 from autotrail.session import ship_package
 
 
@@ -272,8 +272,9 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
 
     Of rows that repeat a kept ``doc_id`` and its text one stays. Rows without a ``doc_id`` stay.
     """
-    document = ["doc_id", "_text_id"]
-    gone = _grouped(docs, settings).where("not kept").select("doc_id", F.col("text_id").alias("_text_id")).distinct()
-    left = docs.withColumn("_text_id", F.xxhash64("text")).join(gone, document, "left_anti")
+    text_id = f"{free_prefix(docs)}text_id"
+    document = ["doc_id", text_id]
+    gone = _grouped(docs, settings).where("not kept").select("doc_id", F.col("text_id").alias(text_id)).distinct()
+    left = docs.withColumn(text_id, F.xxhash64("text")).join(gone, document, "left_anti")
     return (left.where("doc_id is not null").dropDuplicates(document).unionByName(left.where("doc_id is null"))
-            .drop("_text_id"))
+            .drop(text_id))

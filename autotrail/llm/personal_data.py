@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autotrail.llm.spans import masked, run_start, with_matches
-from autotrail.llm.tables import staged
+from autotrail.llm.tables import free_prefix, staged
 from autotrail.llm.weak_labels import Pattern, posteriors, train_classifier
 
 _DIGITS = tuple("0123456789")
@@ -110,9 +110,10 @@ def _candidate(name: str, kind: Kind) -> Callable[[Column], Column]:
 
 def with_candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``candidates``: valid spans of every kind, in the order of ``KINDS``, then by start."""
-    columns = {name: f"_{name}" for name in KINDS}
+    docs = docs.drop("candidates")
+    columns = {name: free_prefix(docs) + name for name in KINDS}
     has = lambda needs: F.col("text").rlike("[0-9]") if needs is _DIGITS else reduce(or_, map(F.col("text").contains, needs))
-    docs = with_matches(docs.drop("candidates"), {columns[n]: k.pattern for n, k in KINDS.items()},
+    docs = with_matches(docs, {columns[n]: k.pattern for n, k in KINDS.items()},
                         {columns[n]: has(k.needs) for n, k in KINDS.items()})
     lists = []
     for name, kind in KINDS.items():

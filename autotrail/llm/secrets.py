@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autotrail.llm.spans import run_start, with_matches
+from autotrail.llm.tables import free_prefix
 from autotrail.llm.trigram_queries import required_trigrams
 
 
@@ -79,13 +80,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``doc_id`` are searched like any other. A column named ``spans`` is replaced.
     """
     docs = docs.drop("spans")
-    candidates = rule_candidates(trigram_postings(docs)).select(F.col("doc_id").alias("_doc"), F.col("rules").alias("_rules"))
-    found = docs.join(candidates, docs["doc_id"].eqNullSafe(candidates["_doc"]), "left").drop("_doc")
-    found = with_matches(found, {f"_{name}": rule.start + rule.pattern for name, rule in RULES.items()},
-                         {f"_{name}": F.array_contains("_rules", name) for name, needed in NEEDED.items() if needed})
+    own_name = free_prefix(docs)
+    doc, rules = f"{own_name}doc", f"{own_name}rules"
+    candidates = rule_candidates(trigram_postings(docs)).select(F.col("doc_id").alias(doc), F.col("rules").alias(rules))
+    found = docs.join(candidates, docs["doc_id"].eqNullSafe(candidates[doc]), "left").drop(doc)
+    found = with_matches(found, {own_name + name: rule.start + rule.pattern for name, rule in RULES.items()},
+                         {own_name + name: F.array_contains(rules, name) for name, needed in NEEDED.items() if needed})
     lists = []
     for order, (name, rule) in enumerate(RULES.items()):
-        own = F.filter(f"_{name}", lambda m: rule.valid(m["hit"])) if rule.valid else F.col(f"_{name}")
+        own = F.filter(own_name + name, lambda m: rule.valid(m["hit"])) if rule.valid else F.col(own_name + name)
         lists.append(F.transform(own, lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("order"),
                                                          m["stop"].alias("stop"), F.lit(name).alias("kind"))))
     spans = F.transform(F.array_sort(F.concat(*lists)),

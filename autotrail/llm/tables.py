@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from autotrail.session import work_folder
 
 
+def free_prefix(df: DataFrame) -> str:
+    """Underscores that occur in no column name of ``df``, to begin the names of helper columns with."""
+    prefix = "_"
+    while any(prefix in name for name in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 

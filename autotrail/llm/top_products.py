@@ -63,6 +63,8 @@ def top_products(table: DataFrame, is_query: Column, settings: TopProductSetting
     sizes = rows.groupBy("length").agg(
         F.ceil(F.count("*") / s.shard_vectors).cast("int").alias("shards"),
         F.greatest(F.lit(1), F.ceil(F.count_if(is_query) / s.block_queries)).cast("int").alias("blocks"))
+    # Twice as many tasks as groups, so that few of them get several.
+    groups = sizes.agg(F.sum(F.col("shards") * F.col("blocks"))).first()[0] or 1
     rows = rows.join(sizes, "length")
     vectors = (rows.withColumn("shard", F.expr("cast(pmod(xxhash64(vec_id), shards) as int)"))
                .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))))
@@ -71,7 +73,7 @@ def top_products(table: DataFrame, is_query: Column, settings: TopProductSetting
 
     def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         return compared(vectors.select(*group, "vec_id", "vector"), queries.select(*group, "vec_id", "vector", "floor"),
-                        group, _search_shard(s), "query_id long, vec_id long, score long")
+                        group, _search_shard(s), "query_id long, vec_id long, score long", 2 * groups)
 
     first = staged(search(vectors.where("shard = 0"), queries.withColumn("shard", F.lit(0))
                           .withColumn("floor", F.lit(float("-inf")))), "first-shard")

@@ -34,11 +34,17 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def compared(vectors: DataFrame, queries: DataFrame, group: list[str],
-             compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``compare(vectors, queries)`` to the rows of both tables that share the ``group`` columns."""
+             compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tasks: int | None = None) -> DataFrame:
+    """Apply ``compare(vectors, queries)`` to the rows of both tables that share the ``group`` columns.
+
+    Groups are small for the work they take. With ``tasks`` they are dealt to so
+    many; else Spark chooses, by their size.
+    """
     both = vectors.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)), True)
 
     def run(rows: pa.Table) -> pa.Table:
         return compare(rows.filter(pc.invert(rows["asks"])), rows.filter(rows["asks"]))
 
+    if tasks:
+        both = both.repartition(tasks, *group)
     return both.groupBy(*group).applyInArrow(run, schema)

@@ -68,27 +68,33 @@ def _write_shard(folder: str):
         row = next(rows, None)
         if row is None:
             return
-        last_key = row[0]
+        last_key, size = row[0], row[3]
 
         def entries() -> Iterator[tuple]:
-            nonlocal last_key
+            nonlocal last_key, size
             yield row
             for entry in rows:
-                last_key = entry[0]
+                last_key, size = entry[0], size + entry[3]
                 yield entry
 
         shard, out = warc.new_file(folder, ".idx")
         warc.write_index(entries(), out)
         out.close()
-        yield pa.RecordBatch.from_pydict({"shard": [shard], "last_key": [last_key]})
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "last_key": [last_key], "bytes": [size]})
 
     return run
 
 
 def index_captures(captures: DataFrame, folder: str) -> DataFrame:
-    """Sort captures by key into index shards in ``folder``; returns ``(shard, last_key)``."""
+    """Sort captures by key into index shards in ``folder``; returns ``(shard, last_key, bytes)``, with the size of the records listed."""
     ordered = captures.select("key", "file", "offset", "length").repartitionByRange("key").sortWithinPartitions("key")
-    return staged(ordered.mapInArrow(_write_shard(folder), "shard string, last_key string"), "index-shards")
+    return staged(ordered.mapInArrow(_write_shard(folder), "shard string, last_key string, bytes long"), "index-shards")
+
+
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [warc.capture_key(url, page_id) for url, page_id in zip(batch["url"].to_pylist(), batch["page_id"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], pa.array(keys, pa.string())], names=["page_id", "key"])
 
 
 def _read_records(shards: list[str], last_keys: list[str], payloads: bool):
@@ -107,17 +113,18 @@ def _read_records(shards: list[str], last_keys: list[str], payloads: bool):
     return run
 
 
-def read_pages(wanted: DataFrame, index: DataFrame, payloads: bool = True) -> DataFrame:
+def read_pages(wanted: DataFrame, index: DataFrame, payloads: bool = True, task_bytes: int = 4_000_000) -> DataFrame:
     """Read the archived records of ``wanted(page_id, url)``, each distinct pair once; unknown ones give no row.
 
     Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (both of the full
     payload), ``record_type``, ``refers_to`` and ``payload`` (null for revisits,
-    and without ``payloads``).
+    and without ``payloads``). A task reads about ``task_bytes`` if every record is wanted.
     """
     # One row per shard: as many as the index had partitions.
     shards = index.orderBy("last_key").collect()
-    key = F.udf(warc.capture_key, "string")
+    # Keys are short and records long, so Spark can't tell from the keys how many tasks the reading needs.
+    tasks = 1 + sum(r.bytes for r in shards) // task_bytes
     ordered = (wanted.select(F.col("page_id").cast("long").alias("page_id"), "url").distinct()
-               .select("page_id", key("url", "page_id").alias("key")).repartitionByRange("key").sortWithinPartitions("key"))
+               .mapInArrow(_with_keys, "page_id long, key string").repartitionByRange(tasks, "key").sortWithinPartitions("key"))
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return ordered.mapInArrow(_read_records([r.shard for r in shards], [r.last_key for r in shards], payloads), schema)

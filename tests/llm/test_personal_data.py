@@ -51,6 +51,11 @@ def test_agreeing_labelers_add_spans_and_masking_hides_them(spark):
     assert masked[3].spans == "s"
 
 
+def test_columns_named_like_helpers_are_kept(spark):
+    row = find_personal_data(spark.createDataFrame([(1, "a@b.cd", "e", "i")], "doc_id long, text string, _email string, _cut__ip string")).first()
+    assert (row["_email"], row["_cut__ip"], [tuple(s) for s in row.spans]) == ("e", "i", [("email", 0, 6)])
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -41,6 +41,12 @@ def test_further_rules_and_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_columns_named_like_helpers_are_kept(spark):
+    docs = spark.createDataFrame([(1, "secret: abcdefg", "r", "a", "d")], "doc_id long, text string, _rules string, _assign string, __doc string")
+    row = find_secrets(docs).first()  # a made-up secret
+    assert (row["_rules"], row["_assign"], row["__doc"], [tuple(s) for s in row.spans]) == ("r", "a", "d", [("assign", 0, 15)])
+
+
 def test_required_trigrams():
     assert required_trigrams("abcd?e") == [frozenset({"abc", "bcd", "cde"}), frozenset({"abc", "bce"})]
     assert required_trigrams("(?:foo|barn)x*") == [frozenset({"arn", "bar"}), frozenset({"foo"})]
