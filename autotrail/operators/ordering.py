@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autotrail.session import written
+
 
 def global_position(df: DataFrame, buckets: dict[str, Column], order: Sequence[Column],
                     name: str, weight: Column | None = None) -> DataFrame:
@@ -60,18 +62,19 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
 
 
 def write_ranked(df: DataFrame, order: Sequence[Column], path: str) -> DataFrame:
-    """Write ``df`` to ``path`` in order and return it with ``rank``, from 1 without gaps.
+    """Write ``df`` to ``path`` in order with ``rank``, from 1 without gaps, and read it back.
 
     Spark sorts by range, so each file holds one stretch of the order. Ranks come
-    from a row's place in its file and the sizes of the files before.
+    from a row's place in its partition and the sizes of the partitions before.
     """
     # The id that Spark numbers rows with holds the partition above its 33rd bit.
-    (df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-     .write.mode("errorifexists").parquet(path))
-    rows = df.sparkSession.read.parquet(path).withColumn("_file", F.shiftright("_place", 33))
+    rows = (written(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ordered")
+            .withColumn("_file", F.shiftright("_place", 33)))
     ahead = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("_file").count().select(
         "_file", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_offset"))
     in_file = F.col("_place") - F.shiftleft("_file", 33)
-    return (rows.join(offsets, "_file").withColumn("rank", (F.col("_offset") + in_file + 1).cast("int"))
-            .drop("_file", "_place", "_offset"))
+    ranked = (rows.join(F.broadcast(offsets), "_file")  # one row for each partition
+              .withColumn("rank", (F.col("_offset") + in_file + 1).cast("int")).drop("_file", "_place", "_offset"))
+    ranked.orderBy("rank").write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(ranked.schema).parquet(path)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from autotrail.operators import market, repair
+from autotrail.operators.ordering import write_ranked
 
 HISTORY = "history_id long, listingId string, price long, mileage long, changed_at timestamp"
 
@@ -55,3 +58,15 @@ def test_changed_listings_name_what_differs(spark):
     after = spark.createDataFrame([("a", 2, "x"), ("b", None, "y"), ("c", None, "z"), ("d", 4, None)], schema)
     assert _tuples(market.changed_listings(before, after)) == [
         ("a", 2, "x", False, ["price"]), ("c", None, "z", False, ["price", "title"]), ("d", 4, None, True, ["price"])]
+
+
+def test_written_reports_hold_their_ranks_in_order(spark, tmp_path):
+    rows = [(f"m{i}", i % 7) for i in range(200)] + [(None, 3)]
+    order = [F.col("n").desc(), F.col("item").asc_nulls_last()]
+    df = spark.createDataFrame(rows, "item string, n int").repartition(5)
+    returned = write_ranked(df, order, f"{tmp_path}/ranked")
+    truth = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert sorted((r.rank, r.item, r.n) for r in returned.collect()) == [(i + 1, *r) for i, r in enumerate(truth)]
+    for file in sorted((tmp_path / "ranked").glob("*.parquet")):
+        ranks = [r.rank for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+        assert ranks == list(range(ranks[0], ranks[0] + len(ranks)))
