@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
 from autotrail.operators import extract
+from autotrail.operators.html import batches_parser
 
 FULFILLED = extract.FULFILLED_ACTION
 
@@ -160,3 +162,10 @@ def test_offline_mode_keeps_cards_before_a_broken_one(spark):
     assert kept == [(1, 0), (1, 1), (7, 0)]
     summary = extract.extraction_summary(offline).collect()[0]
     assert summary.records == 3 and summary.good_pages == 2
+
+
+def test_pages_are_parsed_and_handed_back_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(100)), "html": [PAGES[1]] * 100})
+    parsed = batches_parser("html", False, "place", extract.FULFILLED_ACTION, ["Make"])([pages])
+    sizes = [batch.num_rows for batch in parsed]
+    assert sum(sizes) == 100 and max(sizes) <= 10
