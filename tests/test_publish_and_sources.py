@@ -80,6 +80,17 @@ def test_batch_files_round_trip(spark):
     assert back.count() == 2 and back.filter(F.col("batch_ts").isNull()).count() == 0
 
 
+def test_written_records_are_compressed(spark, tmp_path):
+    name = "2025-01-01T00-00-00-5.json"
+    rows = [(name, i, f"id{i}", "a title that repeats " * 5) for i in range(2000)]
+    records = spark.createDataFrame(rows, "batch_file string, pos long, listingId string, title string")
+    batches.write_batch(records.select("batch_file").distinct(), records, str(tmp_path / "out"))
+    stored = sum(f.stat().st_size for f in (tmp_path / "out" / "records").glob("part-*"))
+    assert stored < 2000 * 100 / 4
+    back = batches.read_written_records(spark, str(tmp_path / "out")).select(*records.columns)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_scan_pages_top_level_html_only(spark):
     folder = tempfile.mkdtemp()
     text = "<html><body> Ü\r\nline</body></html>"
