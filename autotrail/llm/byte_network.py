@@ -89,7 +89,8 @@ class ByteNetwork:
         for owners, parts in _segments(texts):
             symbols, first = _symbols(parts)
             np.maximum.at(largest, owners, np.maximum.reduceat(self._responses(symbols, first), first))
-        return self._probability(largest)
+        # The last digits of a matrix product depend on a row's place in it; equal texts score alike.
+        return self._probability(largest).round(6)
 
     def _gradients(self, texts: list[str], labels: np.ndarray) -> list[np.ndarray]:
         symbols, first = _symbols([t.encode("utf-8", "surrogatepass") for t in texts])
