@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autotrail.operators import merge
-from autotrail.schema import ATTRIBUTES, KEY, LISTINGS
+from autotrail.schema import ATTRIBUTES, BATCH_RECORDS, KEY, LISTINGS
 from tests import sequential_fold as seq
 
 
@@ -86,3 +86,19 @@ def test_sightings_spread_over_many_files_share_chunks(spark):
     assert {r[KEY] for r in folded.select(KEY).distinct().collect()} == {"seen-daily"}
     state = {r[KEY]: r["price"] for r in merge.merge_listings(stored, folded).collect()}
     assert state == {"seen-daily": 600, "unseen": 5}
+
+
+def test_repeated_keys_are_not_broadcast(spark, capsys):
+    """Joins that ask which listings have records get each key once, however many records it has."""
+    listings = spark.createDataFrame([], LISTINGS)
+    records = merge.payload(spark.createDataFrame([], BATCH_RECORDS))
+    untouched = merge.merge_listings(listings, merge.fold(listings, records), records)
+    capsys.readouterr()
+    untouched.explain(extended=True)
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    for kind in ("LeftSemi", "LeftAnti"):
+        lines = plan[plan.index(f"Join {kind}"):].splitlines()
+        # The side that is only looked up stands below the join, one level deeper.
+        depth = len(plan[:plan.index(f"Join {kind}")].splitlines()[-1])
+        looked_up = next(x for x in lines[1:] if x[depth:].startswith("+- "))
+        assert looked_up[depth:].startswith(f"+- Aggregate [{KEY}"), looked_up
